@@ -121,32 +121,45 @@ def json_people_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STUDENT_COLUMNS).json(path)
 
 
-def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    students = read_table(spark, data_dir, "students")
-    subjects = broadcast_if_small(read_table(spark, data_dir, "subjects"))
-    return students.crossJoin(subjects)
-
+def pair_grid(students: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Every student row with every subject row.
 
-def students_subjects_cross(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every student paired with every subject."""
-    return _grid(spark, data_dir).select("student_id", "student_name", "subject_name", "credits")
+    The subject table is a small dimension; it is broadcast only after its
+    size has been checked, otherwise the planner picks a shuffled product.
+    """
+    return students.crossJoin(broadcast_if_small(subjects))
 
 
-def attendance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def attendance_counts(students: DataFrame, subjects: DataFrame, exams: DataFrame) -> DataFrame:
     """Exams per student and subject for the full grid, zeros included.
 
     Exams are counted per (student, subject) before the join, so the grid is
     joined to one row per pair rather than to every exam.
     """
-    exams = (read_table(spark, data_dir, "examinations")
-             .where(F.col("student_id").isNotNull() & F.col("subject_name").isNotNull())
-             .groupBy("student_id", "subject_name").agg(F.count(F.lit(1)).alias("attend")))
-    grid = _grid(spark, data_dir).select("student_id", "student_name", "subject_name")
-    return (grid.join(exams, ["student_id", "subject_name"], "left")
+    counted = (exams.where(F.col("student_id").isNotNull() & F.col("subject_name").isNotNull())
+                    .groupBy("student_id", "subject_name").agg(F.count(F.lit(1)).alias("attend")))
+    grid = pair_grid(students, subjects).select("student_id", "student_name", "subject_name")
+    return (grid.join(counted, ["student_id", "subject_name"], "left")
                 .select("student_id", "student_name", "subject_name",
                         F.coalesce("attend", F.lit(0)).alias("attend")))
 
 
+def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pair_grid(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "subjects"))
+
+
+def students_subjects_cross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student paired with every subject."""
+    return _grid(spark, data_dir).select("student_id", "student_name", "subject_name", "credits")
+
+
+def attendance_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of exams for every student and subject pair, zeros included."""
+    return attendance_counts(read_table(spark, data_dir, "students"),
+                             read_table(spark, data_dir, "subjects"),
+                             read_table(spark, data_dir, "examinations"))
+
+
 def grid_exam_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student-subject grid left-joined to examinations on both keys."""
     exams = read_table(spark, data_dir, "examinations")
