@@ -110,13 +110,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str],
 def ordered_scan(df: DataFrame, order: str, scans: Sequence[Scan],
                  keys: Sequence[str] = (), tiebreak: Sequence[str] = (),
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+                 max_buckets: int = DEFAULT_MAX_BUCKETS,
+                 carry: DataFrame | None = None) -> DataFrame:
     """Add one column per ``Scan``: the aggregate over earlier rows of the same key.
 
     Rows are ordered by ``order`` then ``tiebreak``; ``order`` must be numeric.
     Keys compare null-safely (a null key is a group of its own).  ``sum`` and
     ``count`` of nothing are 0; ``max``, ``min`` and ``last`` of nothing are null.
+
+    ``carry`` continues a scan over input that came before ``df`` (such as
+    earlier micro-batches): one row per key with a column per scan name
+    holding the aggregate of all that earlier input.
     """
+    if carry is not None:
+        return _with_carry(ordered_scan(df, order, scans, keys, tiebreak, rows_per_bucket,
+                                        max_buckets), scans, list(keys), carry)
     keys = list(keys)
     splits = bucket_splits(df, order, rows_per_bucket, max_buckets)
     rows = with_buckets(df, order, splits)
@@ -205,3 +213,74 @@ def ordered_scan(df: DataFrame, order: str, scans: Sequence[Scan],
         out = out.withColumn(s.name, e)
     drop = [BUCKET, *vcols.values(), *["_carry_" + v for v in vcols.values()]]
     return out.drop(*drop)
+
+
+def combine(kind: str, before: Column, after: Column) -> Column:
+    """Aggregate of earlier input ``before`` followed by later input ``after``."""
+    if kind == "max":
+        return F.greatest(before, after)
+    if kind == "min":
+        return F.least(before, after)
+    if kind in ("sum", "count"):
+        return F.coalesce(before, F.lit(0)) + F.coalesce(after, F.lit(0))
+    return F.coalesce(after, before)
+
+
+def _with_carry(scanned: DataFrame, scans: Sequence[Scan], keys: list[str],
+                carry: DataFrame) -> DataFrame:
+    c = carry.select(*keys, *[F.col(s.name).alias("_in_" + s.name) for s in scans])
+    if keys:
+        joined = null_safe_join(scanned, c, keys, how="left")
+    else:
+        # A scan without keys carries exactly one row.
+        joined = scanned.crossJoin(F.broadcast(c.limit(1)))
+    out = joined
+    for s in scans:
+        out = out.withColumn(s.name, combine(s.kind, F.col("_in_" + s.name), F.col(s.name)))
+    return out.drop(*["_in_" + s.name for s in scans])
+
+
+def summarize(df: DataFrame, order: str, scans: Sequence[Scan], keys: Sequence[str] = (),
+              tiebreak: Sequence[str] = (), carry: DataFrame | None = None) -> DataFrame:
+    """Per key, each scan's aggregate over all of ``df`` (after ``carry``, if given).
+
+    This is the carry for whatever input comes after ``df``.
+    """
+    keys = list(keys)
+    order_key = F.struct(F.col(order), *[F.col(c) for c in tiebreak])
+    aggs = []
+    for s in scans:
+        v = _col(s.value)
+        if s.kind == "max":
+            a = F.max(v)
+        elif s.kind == "min":
+            a = F.min(v)
+        elif s.kind == "sum":
+            a = F.sum(v)
+        elif s.kind == "count":
+            a = F.count(v)
+        else:
+            a = F.max_by(v, F.when(v.isNotNull(), order_key))
+        aggs.append(a.alias(s.name))
+    now = df.groupBy(*keys).agg(*aggs)
+    if carry is None:
+        return now
+    ins = [F.col(s.name).alias("_in_" + s.name) for s in scans]
+    if keys:
+        c = carry.select(*[F.col(k).alias(f"_ck_{i}") for i, k in enumerate(keys)], *ins)
+        cond = None
+        for i, k in enumerate(keys):
+            e = F.col(k).eqNullSafe(F.col(f"_ck_{i}"))
+            cond = e if cond is None else cond & e
+        both = now.withColumn("_left", F.lit(True)).join(c, cond, "full")
+        both = both.select(
+            *[F.when(F.col("_left").isNotNull(), F.col(k)).otherwise(F.col(f"_ck_{i}")).alias(k)
+              for i, k in enumerate(keys)],
+            *[s.name for s in scans], *["_in_" + s.name for s in scans])
+    else:
+        # Global aggregates: one row on each side.
+        both = now.crossJoin(carry.select(*ins).limit(1))
+    out = both
+    for s in scans:
+        out = out.withColumn(s.name, combine(s.kind, F.col("_in_" + s.name), F.col(s.name)))
+    return out.select(*keys, *[s.name for s in scans])

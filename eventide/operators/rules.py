@@ -45,8 +45,24 @@ def latest_rules(rules: DataFrame) -> DataFrame:
         F.max_by("seq", order).alias("rule_seq"))
 
 
+def rule_scan() -> Scan:
+    """The latest earlier rule of a key, over rows built by ``keyed_rule_rows``."""
+    return Scan("_rule_to", "last", F.when(F.col("_is_rule"), F.struct(F.col("_to").alias("to"))))
+
+
+def keyed_rule_rows(tokens: DataFrame, rules: DataFrame) -> DataFrame:
+    """Tokens and rules in one frame keyed by the token they concern."""
+    t = tokens.select("seq", "pos", F.col("token").alias("_key"), F.col("token"),
+                      F.lit(None).cast("string").alias("_to"), F.lit(False).alias("_is_rule"))
+    r = rules.select("seq", "pos", F.col("from_token").alias("_key"),
+                     F.lit(None).cast("string").alias("token"),
+                     F.col("to_token").alias("_to"), F.lit(True).alias("_is_rule"))
+    return t.unionByName(r)
+
+
 def replace_by_rules(tokens: DataFrame, rules: DataFrame,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     carry: DataFrame | None = None) -> DataFrame:
     """Replace each token by the latest earlier rule for it, else keep it.
 
     tokens: (seq, pos, token); rules: (seq, pos, from_token, to_token).
@@ -54,47 +70,66 @@ def replace_by_rules(tokens: DataFrame, rules: DataFrame,
     the scan is split by token and arrival range, so a hot token does not
     land in a single task.
     """
-    t = tokens.select("seq", "pos", F.col("token").alias("_key"), F.col("token"),
-                      F.lit(None).cast("string").alias("_to"), F.lit(False).alias("_is_rule"))
-    r = rules.select("seq", "pos", F.col("from_token").alias("_key"),
-                     F.lit(None).cast("string").alias("token"),
-                     F.col("to_token").alias("_to"), F.lit(True).alias("_is_rule"))
-    scanned = ordered_scan(
-        t.unionByName(r), "seq",
-        [Scan("_rule_to", "last", F.when(F.col("_is_rule"), F.struct(F.col("_to").alias("to"))))],
-        keys=["_key"], tiebreak=["pos"], rows_per_bucket=rows_per_bucket)
+    scanned = ordered_scan(keyed_rule_rows(tokens, rules), "seq", [rule_scan()],
+                           keys=["_key"], tiebreak=["pos"], rows_per_bucket=rows_per_bucket,
+                           carry=carry)
     return (scanned.where(~F.col("_is_rule"))
                    .select("seq", "pos", "token",
                            F.coalesce(F.col("_rule_to.to"), F.col("token")).alias("output")))
 
 
-def scale_by_factor(values: DataFrame, factors: DataFrame,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Multiply each value by the latest earlier factor.
+def factor_scan() -> Scan:
+    """The latest earlier factor, over rows built by ``factor_rows``."""
+    return Scan("factor", "last", F.col("_f"))
 
-    values: (seq, value); factors: (seq, factor).  Values that arrive before
-    any factor wait; the first value that has a factor releases them with its
-    own factor.  Values still waiting at the end are never emitted.
-    Output: value_seq, value, factor, product (64-bit), release_seq.
-    """
+
+def factor_rows(values: DataFrame, factors: DataFrame) -> DataFrame:
     v = values.select("seq", F.col("value").cast("bigint").alias("value"),
                       F.lit(None).cast("bigint").alias("_f"))
     f = factors.select("seq", F.lit(None).cast("bigint").alias("value"),
                        F.col("factor").cast("bigint").alias("_f"))
-    scanned = ordered_scan(v.unionByName(f), "seq", [Scan("factor", "last", F.col("_f"))],
-                           rows_per_bucket=rows_per_bucket)
+    return v.unionByName(f)
+
+
+def scale_step(values: DataFrame, factors: DataFrame, waiting: DataFrame | None = None,
+               carry: DataFrame | None = None,
+               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """Scale one stretch of input; returns (emitted rows, values still waiting).
+
+    ``waiting`` (seq, value) are values from earlier input that arrived before
+    any factor; ``carry`` (one row, column factor) the latest earlier factor.
+    """
+    scanned = ordered_scan(factor_rows(values, factors), "seq", [factor_scan()],
+                           rows_per_bucket=rows_per_bucket, carry=carry)
     vals = scanned.where(F.col("value").isNotNull()).select("seq", "value", "factor")
     direct = vals.where(F.col("factor").isNotNull())
+    pending = vals.where(F.col("factor").isNull()).select("seq", "value")
+    if waiting is not None:
+        pending = waiting.select("seq", F.col("value").cast("bigint")).unionByName(pending)
     # The first value with a factor: one row, so broadcasting it is safe.
     release = direct.agg(F.min_by(F.struct("seq", "factor"), "seq").alias("_r")) \
                     .where(F.col("_r").isNotNull()) \
                     .select(F.col("_r.seq").alias("_rseq"), F.col("_r.factor").alias("_rfac"))
-    waiting = vals.where(F.col("factor").isNull()).crossJoin(F.broadcast(release))
+    released = pending.crossJoin(F.broadcast(release))
     out_direct = direct.select(F.col("seq").alias("value_seq"), "value", "factor",
                                (F.col("value") * F.col("factor")).alias("product"),
                                F.col("seq").alias("release_seq"))
-    out_waiting = waiting.select(F.col("seq").alias("value_seq"), "value",
-                                 F.col("_rfac").alias("factor"),
-                                 (F.col("value") * F.col("_rfac")).alias("product"),
-                                 F.col("_rseq").alias("release_seq"))
-    return out_direct.unionByName(out_waiting)
+    out_released = released.select(F.col("seq").alias("value_seq"), "value",
+                                   F.col("_rfac").alias("factor"),
+                                   (F.col("value") * F.col("_rfac")).alias("product"),
+                                   F.col("_rseq").alias("release_seq"))
+    still = pending.join(F.broadcast(release), how="left_anti", on=F.lit(True))
+    return out_direct.unionByName(out_released), still
+
+
+def scale_by_factor(values: DataFrame, factors: DataFrame,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Multiply each value by the latest earlier factor.
+
+    values: (seq, value); factors: (seq, factor).  Values that arrive before
+    any factor wait; the first value that has a factor releases them with its
+    own factor.  Values still waiting at the end are never emitted.
+    Output: value_seq, value, factor, product (64-bit), release_seq.
+    """
+    emitted, _ = scale_step(values, factors, rows_per_bucket=rows_per_bucket)
+    return emitted

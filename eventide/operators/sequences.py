@@ -20,7 +20,8 @@ REGISTER, PING, UNREGISTER = "register", "ping", "unregister"
 
 def heartbeat_segments(events: DataFrame, timeout_ms: int, key: str = "entity_id",
                        op: str = "op", ts: str = "ts_ms", seq: str = "seq",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                       settle: bool = True) -> DataFrame:
     """One row per registration segment with its outcome.
 
     A register starts a segment (live, last_seen = its time).  A ping while
@@ -29,6 +30,9 @@ def heartbeat_segments(events: DataFrame, timeout_ms: int, key: str = "entity_id
     ``as_of``, the largest time in ``events``) expires it, after which later
     pings do nothing.  Output: key, registered_seq, outcome ('expired',
     'ended', 'replaced', 'live'), last_seen_ms.
+
+    With ``settle=False`` the last segment of a key, whose next event is not
+    known yet, is reported as 'open' instead of being judged against as_of.
     """
     as_of = events.agg(F.max(ts).alias("_as_of"))
     rel = events.where(F.col(op).isin(REGISTER, PING, UNREGISTER)).select(key, seq, op, ts)
@@ -56,8 +60,10 @@ def heartbeat_segments(events: DataFrame, timeout_ms: int, key: str = "entity_id
                  F.col(seq)).alias("_last"))
     per_seg = per_seg.crossJoin(F.broadcast(as_of))  # one row
     end_gap = F.coalesce(F.col("_last.next_ts"), F.col("_as_of")) - F.col("_last.ts")
-    outcome = (F.when(F.col("_stop").isNotNull(), F.col("_stop.kind"))
-                .when(end_gap > timeout_ms, "expired")
+    outcome = F.when(F.col("_stop").isNotNull(), F.col("_stop.kind"))
+    if not settle:
+        outcome = outcome.when(F.col("_last.next_ts").isNull(), "open")
+    outcome = (outcome.when(end_gap > timeout_ms, "expired")
                 .when(F.col("_last.next_ts").isNotNull(), "replaced")
                 .otherwise("live"))
     last_seen = F.when(F.col("_stop").isNotNull(), F.col("_stop.last_seen")) \
@@ -66,43 +72,44 @@ def heartbeat_segments(events: DataFrame, timeout_ms: int, key: str = "entity_id
                           last_seen.alias("last_seen_ms"))
 
 
-def state_fold(events: DataFrame, transitions: Sequence[tuple[str, str, str]], initial: str,
-               key: str = "entity_id", event: str = "op", seq: str = "seq",
-               rows_per_bucket: int = 200_000) -> DataFrame:
-    """Replay each key's events through a (state, event) -> state table.
-
-    The first declared transition wins for a repeated (state, event).  An
-    event without a transition from the current state (null included) is
-    rejected and leaves the state unchanged.  Output: key, final_state,
-    accepted, rejected, last_seq.
-
-    Events are cut into (key, arrival-range) chunks.  Each chunk is folded from
-    every possible start state at once, which gives a small function from
-    state to (state, accepted, rejected); the chunk functions of a key are then
-    composed in order.  No array ever holds more than one chunk.
-    """
+def _transition_map(transitions: Sequence[tuple[str, str, str]], initial: str):
     table: dict[tuple[str, str], str] = {}
     for s, e, n in transitions:
         table.setdefault((s, e), n)
     states = sorted({initial} | {s for s, _, _ in transitions} | {n for _, _, n in transitions})
-    sep = "\u0000"
     tmap = F.create_map(*[x for (s, e), n in table.items()
-                          for x in (F.lit(s + sep + e), F.lit(n))])
+                          for x in (F.lit(s + _SEP + e), F.lit(n))])
+    return tmap, states
+
+
+_SEP = "\u0000"
+
 
+def state_functions(events: DataFrame, transitions: Sequence[tuple[str, str, str]],
+                    initial: str, key: str = "entity_id", event: str = "op", seq: str = "seq",
+                    rows_per_bucket: int = 200_000) -> DataFrame:
+    """Per key, the effect of its events as a function of the state before them.
+
+    Output: key, _fn (one struct per possible start state: start, state after
+    the events, accepted and rejected counts), last_seq.  Events are cut into
+    (key, arrival-range) chunks; each chunk is folded from every start state at
+    once and the chunk functions are composed in order, so no array ever holds
+    more than one chunk.
+    """
+    tmap, states = _transition_map(transitions, initial)
     splits = bucket_splits(events, seq, rows_per_bucket)
     rows = with_buckets(events.select(key, seq, event), seq, splits)
     chunks = rows.groupBy(key, BUCKET).agg(
         F.sort_array(F.collect_list(F.struct(F.col(seq).alias("s"), F.col(event).alias("e"))))
          .alias("_ev"),
         F.max(seq).alias("_last_seq"))
-
-    start = F.array(*[F.struct(F.lit(s).alias("start"), F.lit(s).alias("state"),
-                               F.lit(0).cast("bigint").alias("acc"),
-                               F.lit(0).cast("bigint").alias("rej")) for s in states])
+    identity = F.array(*[F.struct(F.lit(s).alias("start"), F.lit(s).alias("state"),
+                                  F.lit(0).cast("bigint").alias("acc"),
+                                  F.lit(0).cast("bigint").alias("rej")) for s in states])
 
     def step(acc, ev):
         def one(a):
-            nxt = F.try_element_at(tmap, F.concat(a["state"], F.lit(sep), ev["e"]))
+            nxt = F.try_element_at(tmap, F.concat(a["state"], F.lit(_SEP), ev["e"]))
             return F.struct(a["start"].alias("start"),
                             F.coalesce(nxt, a["state"]).alias("state"),
                             (a["acc"] + F.when(nxt.isNotNull(), 1).otherwise(0)).alias("acc"),
@@ -110,34 +117,79 @@ def state_fold(events: DataFrame, transitions: Sequence[tuple[str, str, str]], i
         return F.transform(acc, one)
 
     funcs = chunks.select(key, BUCKET, "_last_seq",
-                          F.aggregate("_ev", start, step).alias("_fn"))
+                          F.aggregate("_ev", identity, step).alias("_fn"))
     per_key = funcs.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct(F.col(BUCKET).alias("b"), F.col("_fn").alias("fn"))))
          .alias("_fns"),
         F.max("_last_seq").alias("last_seq"))
-    init = F.struct(F.lit(initial).alias("state"), F.lit(0).cast("bigint").alias("acc"),
-                    F.lit(0).cast("bigint").alias("rej"))
 
     def compose(cur, f):
-        hit = F.get(F.filter(f["fn"], lambda x: x["start"] == cur["state"]), 0)
-        return F.struct(hit["state"].alias("state"), (cur["acc"] + hit["acc"]).alias("acc"),
-                        (cur["rej"] + hit["rej"]).alias("rej"))
+        def one(c):
+            hit = F.get(F.filter(f["fn"], lambda x: x["start"] == c["state"]), 0)
+            return F.struct(c["start"].alias("start"), hit["state"].alias("state"),
+                            (c["acc"] + hit["acc"]).alias("acc"),
+                            (c["rej"] + hit["rej"]).alias("rej"))
+        return F.transform(cur, one)
+
+    return per_key.select(key, F.aggregate("_fns", identity, compose).alias("_fn"), "last_seq")
 
-    final = per_key.select(key, "last_seq", F.aggregate("_fns", init, compose).alias("_r"))
-    return final.select(key, F.col("_r.state").alias("final_state"),
-                        F.col("_r.acc").alias("accepted"), F.col("_r.rej").alias("rejected"),
-                        "last_seq")
+
+def apply_state_functions(fns: DataFrame, start_state: DataFrame | None, initial: str,
+                          key: str = "entity_id") -> DataFrame:
+    """Apply per-key functions to each key's stored state (or ``initial`` if none).
+
+    start_state: key, final_state, accepted, rejected, last_seq.  Output has
+    the same columns, for the keys in ``fns``.
+    """
+    if start_state is None:
+        cur = fns.select(key, "_fn", "last_seq", F.lit(initial).alias("_s"),
+                         F.lit(0).cast("bigint").alias("_a"), F.lit(0).cast("bigint").alias("_r"))
+    else:
+        st = start_state.select(key, F.col("final_state").alias("_s"),
+                                F.col("accepted").alias("_a"), F.col("rejected").alias("_r"))
+        cur = fns.join(st, key, "left").select(
+            key, "_fn", "last_seq", F.coalesce("_s", F.lit(initial)).alias("_s"),
+            F.coalesce("_a", F.lit(0)).cast("bigint").alias("_a"),
+            F.coalesce("_r", F.lit(0)).cast("bigint").alias("_r"))
+    hit = F.get(F.filter("_fn", lambda x: x["start"] == F.col("_s")), 0)
+    return cur.select(key, hit["state"].alias("final_state"),
+                      (F.col("_a") + hit["acc"]).alias("accepted"),
+                      (F.col("_r") + hit["rej"]).alias("rejected"), "last_seq")
+
+
+def state_fold(events: DataFrame, transitions: Sequence[tuple[str, str, str]], initial: str,
+               key: str = "entity_id", event: str = "op", seq: str = "seq",
+               rows_per_bucket: int = 200_000) -> DataFrame:
+    """Replay each key's events through a (state, event) -> state table.
+
+    The first declared transition wins for a repeated (state, event).  An
+    event without a transition from the current state (null included) is
+    rejected and leaves the state unchanged.  Output: key, final_state,
+    accepted, rejected, last_seq.
+    """
+    fns = state_functions(events, transitions, initial, key, event, seq, rows_per_bucket)
+    return apply_state_functions(fns, None, initial, key)
+
+
+def previous_txn_scan(seq: str = "txn_id", amount: str = "amount", ts: str = "ts_s") -> Scan:
+    """The key's previous transaction (id, amount, time) in arrival order."""
+    return Scan("_p", "last", F.struct(F.col(seq).alias("id"), F.col(amount).alias("amount"),
+                                       F.col(ts).alias("ts")))
 
 
 def small_then_large(txns: DataFrame, small: float = 1.0, large: float = 500.0,
                      within_s: int = 60, key: str = "account_id", seq: str = "txn_id",
                      amount: str = "amount", ts: str = "ts_s",
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     carry: DataFrame | None = None) -> DataFrame:
     """Alert when an amount above ``large`` directly follows one below ``small``
-    on the same key, 0 to ``within_s`` seconds (exclusive) later."""
-    prev = F.struct(F.col(seq).alias("id"), F.col(amount).alias("amount"), F.col(ts).alias("ts"))
-    s = ordered_scan(txns, seq, [Scan("_p", "last", prev)], keys=[key],
-                     rows_per_bucket=rows_per_bucket)
+    on the same key, 0 to ``within_s`` seconds (exclusive) later.
+
+    ``carry`` (key, _p) holds each key's last earlier transaction, for input
+    that continues an earlier one.
+    """
+    s = ordered_scan(txns, seq, [previous_txn_scan(seq, amount, ts)], keys=[key],
+                     rows_per_bucket=rows_per_bucket, carry=carry)
     d = F.col(ts) - F.col("_p.ts")
     hit = ((F.col("_p.amount") < small) & (F.col(amount) > large) & (d >= 0) & (d < within_s))
     return s.where(hit).select(seq, key, F.col("_p.id").alias("small_txn_id"), amount)

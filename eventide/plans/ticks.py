@@ -25,10 +25,14 @@ def kept_ticks(df: DataFrame) -> DataFrame:
 
 
 def clamp_event_time(df: DataFrame, size_ms: int = SIZE_MS,
-                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add event_ms (running max of ts_ms in seq order), moved and window_start_ms."""
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     carry: DataFrame | None = None) -> DataFrame:
+    """Add event_ms (running max of ts_ms in seq order), moved and window_start_ms.
+
+    ``carry`` (one row, column event_ms) is the maximum of earlier input.
+    """
     s = ordered_scan(df, "seq", [Scan("event_ms", "max", F.col("ts_ms"), inclusive=True)],
-                     rows_per_bucket=rows_per_bucket)
+                     rows_per_bucket=rows_per_bucket, carry=carry)
     return (s.withColumn("moved", F.col("event_ms") > F.col("ts_ms"))
              .withColumn("window_start_ms",
                          F.floor(F.col("event_ms") / size_ms).cast("bigint") * size_ms))
@@ -52,17 +56,21 @@ def merge_windows(sums: DataFrame) -> DataFrame:
         F.min_by("first_ts_ms", "first_seq").alias("first_ts_ms"))
 
 
+def pair_scans(value: str = "count") -> list[Scan]:
+    """Position within the key and the previous value, as running scans."""
+    return [Scan("_before", "count", F.lit(1)), Scan("_prev", "last", F.col(value))]
+
+
 def pair_averages(df: DataFrame, key: str = "name", value: str = "count",
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                  carry: DataFrame | None = None) -> DataFrame:
     """Per key, the truncated mean of each consecutive pair of values in seq order.
 
     The position within the key and the previous value come from a keyed
     ordered scan, so a hot key is split by arrival range.
     """
-    s = ordered_scan(df, "seq",
-                     [Scan("_before", "count", F.lit(1)),
-                      Scan("_prev", "last", F.col(value))],
-                     keys=[key], rows_per_bucket=rows_per_bucket)
+    s = ordered_scan(df, "seq", pair_scans(value), keys=[key], rows_per_bucket=rows_per_bucket,
+                     carry=carry)
     done = s.where(F.col("_before") % 2 == 1)
     return done.select(
         key, ((F.col("_before") + 1) / 2).cast("bigint").alias("pair_no"),
