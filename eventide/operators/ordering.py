@@ -232,8 +232,8 @@ def _with_carry(scanned: DataFrame, scans: Sequence[Scan], keys: list[str],
     if keys:
         joined = null_safe_join(scanned, c, keys, how="left")
     else:
-        # A scan without keys carries exactly one row.
-        joined = scanned.crossJoin(F.broadcast(c.limit(1)))
+        # A scan without keys carries at most one row (none before any input).
+        joined = scanned.join(F.broadcast(c.limit(1)), F.lit(True), "left")
     out = joined
     for s in scans:
         out = out.withColumn(s.name, combine(s.kind, F.col("_in_" + s.name), F.col(s.name)))
@@ -278,8 +278,8 @@ def summarize(df: DataFrame, order: str, scans: Sequence[Scan], keys: Sequence[s
               for i, k in enumerate(keys)],
             *[s.name for s in scans], *["_in_" + s.name for s in scans])
     else:
-        # Global aggregates: one row on each side.
-        both = now.crossJoin(carry.select(*ins).limit(1))
+        # Global aggregates: one row now, at most one carried.
+        both = now.join(F.broadcast(carry.select(*ins).limit(1)), F.lit(True), "left")
     out = both
     for s in scans:
         out = out.withColumn(s.name, combine(s.kind, F.col("_in_" + s.name), F.col(s.name)))

@@ -94,8 +94,7 @@ def data_tokens(lines: DataFrame) -> DataFrame:
 def replace_by_rules(spark: SparkSession, data_dir: str,
                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each word token replaced by the latest rule for it that arrived earlier."""
-    tokens = data_tokens(feed(spark, data_dir, "words"))
-    rules = rule_ops.rule_history(feed(spark, data_dir, "rules"))
+    tokens, rules = tokens_and_rules(feed(spark, data_dir, "words", "rules"))
     return rule_ops.replace_by_rules(tokens, rules, rows_per_bucket)
 
 
@@ -104,15 +103,27 @@ def latest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_ops.latest_rules(rule_ops.rule_history(feed(spark, data_dir, "rules")))
 
 
-def scale_by_factor(spark: SparkSession, data_dir: str,
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Values multiplied by the latest factor, early values released by the next value."""
-    df = feed(spark, data_dir, "values", "factors")
+def values_and_factors(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(seq, value) and (seq, factor) of feed rows; unparsable lines are dropped."""
     num = parse_signed_int32(F.col("line"))
     values = df.where((F.col("topic") == "values") & num.isNotNull()) \
                .select("seq", num.alias("value"))
     factors = df.where((F.col("topic") == "factors") & num.isNotNull()) \
                 .select("seq", num.alias("factor"))
+    return values, factors
+
+
+def tokens_and_rules(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Word tokens (seq, pos, token) and rules (seq, pos, from_token, to_token) of feed rows."""
+    tokens = data_tokens(df.where(F.col("topic") == "words"))
+    rules = rule_ops.rule_history(df.where(F.col("topic") == "rules"))
+    return tokens, rules
+
+
+def scale_by_factor(spark: SparkSession, data_dir: str,
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Values multiplied by the latest factor, early values released by the next value."""
+    values, factors = values_and_factors(feed(spark, data_dir, "values", "factors"))
     return rule_ops.scale_by_factor(values, factors, rows_per_bucket)
 
 
