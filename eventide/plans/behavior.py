@@ -39,12 +39,16 @@ def item_window_counts(df: DataFrame) -> DataFrame:
     return sliding_counts(v, ["item_id"], "ts", SIZE, SLIDE, "view_count")
 
 
-def hot_items_of(df: DataFrame, n: int = TOP_N) -> DataFrame:
-    counts = item_window_counts(df)
+def rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` most-viewed items of each window (ties broken by item id)."""
     ranked = top_n_per_group(counts, ["window_end"], "view_count", ["item_id"], n, "item_rank")
     return ranked.select("window_end", "item_rank", "item_id", "view_count")
 
 
+def hot_items_of(df: DataFrame, n: int = TOP_N) -> DataFrame:
+    return rank_items(item_window_counts(df), n)
+
+
 # --- jobs -----------------------------------------------------------------
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
