@@ -27,10 +27,14 @@ ON_TIME, LATE, TOO_LATE = "on_time", "late_accepted", "too_late"
 
 def watermark_trace(rows: DataFrame, delay_ms: int = 3000, seq: str = "seq",
                     event: str = "event_ms",
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add max_event_ms, watermark_ms (after the row) and prev_watermark_ms (before it)."""
+                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                    carry: DataFrame | None = None) -> DataFrame:
+    """Add max_event_ms, watermark_ms (after the row) and prev_watermark_ms (before it).
+
+    ``carry`` (one row, column _prev_max) is the largest event time of earlier input.
+    """
     s = ordered_scan(rows, seq, [Scan("_prev_max", "max", F.col(event))],
-                     rows_per_bucket=rows_per_bucket)
+                     rows_per_bucket=rows_per_bucket, carry=carry)
     mx = F.greatest(F.col("_prev_max"), F.col(event))
     return (s.withColumn("max_event_ms", mx)
              .withColumn("watermark_ms", F.col("max_event_ms") - delay_ms)
