@@ -22,6 +22,8 @@ IDLE_GRACE_MS = 600_000
 
 EXPIRY_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in
                               ("entity_id", "registered_seq", "last_seen_ms", "expired_at_ms")])
+LIVE_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in
+                            ("entity_id", "registered_seq", "last_seen_ms")])
 STATE_SCHEMA = T.StructType([T.StructField("entity_id", T.LongType()),
                              T.StructField("final_state", T.StringType()),
                              T.StructField("accepted", T.LongType()),
@@ -64,13 +66,17 @@ def heartbeat_step(df: DataFrame, batch_id: int, store: Store, timeout_ms: int =
 
 
 def heartbeat_flush(store: Store, timeout_ms: int = TIMEOUT_MS) -> None:
-    """Settle the segments still live at the end against the largest time read."""
+    """Settle the segments still live at the end against the largest time read.
+
+    Expired ones are emitted as expiries; the rest are the live entities.
+    """
     live = store.read_state("live")
     seen = store.read_state("as_of")
     if live is not None and seen is not None:
-        due = live.join(F.broadcast(seen), F.lit(True)) \
-                  .where(F.col("as_of") - F.col("last_seen_ms") > timeout_ms)
-        store.write_flush("expired", _expiries(due, timeout_ms))
+        judged = live.join(F.broadcast(seen), F.lit(True))
+        due = F.col("as_of") - F.col("last_seen_ms") > timeout_ms
+        store.write_flush("expired", _expiries(judged.where(due), timeout_ms))
+        store.write_flush("live", judged.where(~due).select(*LIVE_SCHEMA.fieldNames()))
 
 
 def heartbeat_expiry_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -89,6 +95,20 @@ def heartbeat_expiry_stream(spark: SparkSession, data_dir: str, root: str | None
     return store.emitted("expired", EXPIRY_SCHEMA, flush=True)
 
 
+def live_entities_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                         glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Entities still registered and not expired after the device log read so far.
+
+    The same run as the heartbeat stream: its live segments, settled at end
+    of input against the largest time read.
+    """
+    store = store_for(spark, "live_entities_stream", root)
+    run_batches(table_stream(spark, data_dir, "device_log", glob, max_files),
+                heartbeat_step, store)
+    heartbeat_flush(store)
+    return store.flushed("live", LIVE_SCHEMA)
+
+
 def state_step(df: DataFrame, batch_id: int, store: Store) -> None:
     """Apply a batch's events to the stored states; write the entities it touched."""
     start = store.read_state("states", before=batch_id)

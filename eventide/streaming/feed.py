@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from eventide.functions.text import by_space
 from eventide.operators import rules as rule_ops
 from eventide.operators.ordering import summarize
-from eventide.plans.feed import count_words, tokens_and_rules, values_and_factors
+from eventide.plans.feed import count_words, parsed_values, tokens_and_rules, values_and_factors
 from eventide.streaming.microbatch import Store, run_batches, store_for, table_stream
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
@@ -28,6 +28,9 @@ REPLACED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                                 T.StructField("pos", T.IntegerType()),
                                 T.StructField("token", T.StringType()),
                                 T.StructField("output", T.StringType())])
+SUM_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
+                          T.StructField("parity", T.LongType()),
+                          T.StructField("total", T.LongType())])
 SCALED_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in
                               ("value_seq", "value", "factor", "product", "release_seq")])
 
@@ -137,3 +140,31 @@ def scale_by_factor_stream(spark: SparkSession, data_dir: str, root: str | None
     store = store_for(spark, "scale_by_factor_stream", root)
     run_batches(_feed_stream(spark, data_dir, glob, max_files), factor_step, store)
     return store.emitted("scaled", SCALED_SCHEMA)
+
+
+def arrival_window_sum_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                              glob: str | None = None, max_files: int | None = None,
+                              size: str = "5 seconds", lateness: str | None = None) -> DataFrame:
+    """Sums of odd and of even values per arrival window, as a continuous job.
+
+    Windows are on the recorded arrival time.  Spark's windowed aggregation
+    in update mode keeps the sums in its checkpointed state and writes the
+    windows each trigger changed; the latest sum per (window, parity) is
+    returned.  Arrival time is only nearly ascending, so by default no
+    watermark drops anything (the state is a few rows per window); a
+    ``lateness`` bound lets Spark forget windows older than that.
+    """
+    store = store_for(spark, "arrival_window_sum_stream", root)
+    v = parsed_values(_feed_stream(spark, data_dir, glob, max_files)
+                      .where(F.col("topic") == "values"))
+    if lateness:
+        v = v.withWatermark("recv_ts", lateness)
+    sums = (v.groupBy(F.window("recv_ts", size).alias("w"), "parity")
+             .agg(F.sum("value").alias("total"))
+             .select(F.col("w.start").alias("window_start"), "parity", "total"))
+    q = (sums.writeStream.outputMode("update")
+         .foreachBatch(lambda df, batch_id: _write_updates(df, batch_id, store))
+         .option("checkpointLocation", store.checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return store.latest("counts", SUM_SCHEMA, ["window_start", "parity"])

@@ -42,6 +42,9 @@ CASES = {
                              ticks.count_window_average, "ticks"),
     "heartbeat_expiry": (devices_stream.heartbeat_expiry_stream, devices.heartbeat_expiry,
                          "device_log"),
+    "live_entities": (devices_stream.live_entities_stream, devices.live_entities, "device_log"),
+    "arrival_window_sum": (feed_stream.arrival_window_sum_stream, feed.arrival_window_sum,
+                           "control_feed"),
     "state_machine": (devices_stream.state_machine_stream, devices.state_machine_replay,
                       "device_log"),
     "transaction_alerts": (transactions_stream.transaction_alerts_stream,
