@@ -1,8 +1,8 @@
 """Behaviour-log jobs as streams: sliding per-item counts and hot-item rankings.
 
 Events arrive out of event-time order, some days late.  Windows stay open
-until the largest event time read has passed their end by the allowed
-lateness; rows that late still count in their windows.
+in Spark's streaming state until the watermark (largest event time read
+minus the allowed lateness) passes their end; rows that late still count.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.plans.behavior import SIZE, SLIDE, item_window_counts, rank_items, views
-from eventide.streaming.microbatch import Store, run_batches, store_for, table_stream
+from eventide.plans.behavior import SIZE, SLIDE, rank_items, views
+from eventide.streaming.microbatch import Store, store_for, table_stream
 
 # How far behind the largest event time read a view may still arrive.
 ALLOWED_LATENESS = "3 days"
@@ -42,13 +42,9 @@ def sliding_item_counts_stream(spark: SparkSession, data_dir: str, root: str | N
     latest count per (window_end, item) is returned.
     """
     store = store_for(spark, "sliding_item_counts_stream", root)
-    v = (views(table_stream(spark, data_dir, "behavior_log", glob, max_files))
-         .select("item_id", F.timestamp_seconds("ts_s").alias("ts"))
-         .withWatermark("ts", lateness))
-    counts = (v.groupBy(F.window("ts", SIZE, SLIDE).alias("w"), "item_id")
-               .agg(F.count(F.lit(1)).alias("view_count"))
-               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                       "item_id", "view_count"))
+    counts = (_window_counts(spark, data_dir, glob, max_files, lateness)
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "item_id", "view_count"))
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda df, batch_id: _write_updates(df, batch_id, store))
          .option("checkpointLocation", store.checkpoint)
@@ -57,44 +53,54 @@ def sliding_item_counts_stream(spark: SparkSession, data_dir: str, root: str | N
     return store.latest("counts", COUNT_SCHEMA, ["window_end", "item_id"])
 
 
-def hot_items_step(df: DataFrame, batch_id: int, store: Store,
-                   lateness: str = ALLOWED_LATENESS) -> None:
-    """Add a batch's counts to the open windows; rank and emit the windows now closed."""
-    open_counts = store.read_state("windows", before=batch_id)
-    seen = store.read_state("max_ts", before=batch_id)
-    counts = item_window_counts(df)
-    if open_counts is not None:
-        counts = (counts.unionByName(open_counts)
-                        .groupBy("window_start", "window_end", "item_id")
-                        .agg(F.sum("view_count").alias("view_count")))
-    newest = views(df).agg(F.max(F.timestamp_seconds("ts_s")).alias("max_ts"))
-    if seen is not None:
-        newest = newest.unionByName(seen).agg(F.max("max_ts").alias("max_ts"))
-    judged = counts.join(F.broadcast(newest), F.lit(True), "left")  # one row
-    closed = F.coalesce(F.col("window_end") <= F.col("max_ts") - F.expr(f"INTERVAL {lateness}"),
-                        F.lit(False))
-    store.write_output("ranked", rank_items(judged.where(closed).drop("max_ts")), batch_id)
-    store.write_state("windows", judged.where(~closed).drop("max_ts"), batch_id)
-    store.write_state("max_ts", newest, batch_id)
+def _window_counts(spark: SparkSession, data_dir: str, glob: str | None, max_files: int | None,
+                   lateness: str) -> DataFrame:
+    """Streaming view counts per sliding window and item, with the lateness watermark."""
+    v = (views(table_stream(spark, data_dir, "behavior_log", glob, max_files))
+         .select("item_id", F.timestamp_seconds("ts_s").alias("ts"))
+         .withWatermark("ts", lateness))
+    return (v.groupBy(F.window("ts", SIZE, SLIDE).alias("w"), "item_id")
+             .agg(F.count(F.lit(1)).alias("view_count")))
+
+
+def _rank_closed(df: DataFrame, batch_id: int, store: Store) -> None:
+    counts = df.select(F.col("w.end").alias("window_end"), "item_id", "view_count")
+    store.write_output("ranked", rank_items(counts), batch_id)
 
 
 def hot_items_flush(store: Store) -> None:
-    """At end of input every open window is complete: rank and emit them all."""
-    open_counts = store.read_state("windows")
-    if open_counts is not None:
-        store.write_flush("ranked", rank_items(open_counts))
+    """At end of input every window still open is complete: rank and emit them all.
+
+    The open windows' counts are read from the query's own state in the
+    checkpoint (Spark's state data source), as of the last committed batch.
+    """
+    if store.last_batch() is None:
+        return
+    state = store.spark.read.format("statestore").load(store.checkpoint).select("key.*", "value.*")
+    # The state key is (window, item_id) under Spark's own names; the value is the count.
+    window, item, count = state.columns
+    open_counts = state.select(F.col(window)["end"].alias("window_end"),
+                               F.col(item).alias("item_id"), F.col(count).alias("view_count"))
+    store.write_flush("ranked", rank_items(open_counts))
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                     glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                     glob: str | None = None, max_files: int | None = None,
+                     lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """Top three items per sliding window, each window ranked and emitted once.
 
-    Open windows' counts are a state table; a window is ranked when the
-    largest event time read passes its end by the allowed lateness, or at
-    end of input.
+    Window counts are Spark's streaming aggregation state; in append mode a
+    window is emitted once, complete, when the watermark (largest event time
+    minus the allowed lateness) passes its end, and is ranked in the same
+    micro-batch.  Windows still open at the end of input are ranked from the
+    checkpointed state.
     """
     store = store_for(spark, "hot_items_stream", root)
-    run_batches(table_stream(spark, data_dir, "behavior_log", glob, max_files),
-                hot_items_step, store)
+    counts = _window_counts(spark, data_dir, glob, max_files, lateness)
+    q = (counts.writeStream.outputMode("append")
+         .foreachBatch(lambda df, batch_id: _rank_closed(df, batch_id, store))
+         .option("checkpointLocation", store.checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
     hot_items_flush(store)
     return store.emitted("ranked", RANK_SCHEMA, flush=True)
