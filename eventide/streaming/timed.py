@@ -61,7 +61,8 @@ def late_window_step(df: DataFrame, batch_id: int, store: Store, size_ms: int =
     traced = late_ops.watermark_trace(
         valid, delay_ms,
         carry=None if carry is None else carry.select(F.col("event_ms").alias("_prev_max")))
-    rows = late_ops.classify(traced, size_ms, lateness_ms)
+    # Classified rows feed every output of the batch; keep them for its duration.
+    rows = late_ops.classify(traced, size_ms, lateness_ms).persist()
     store.write_output("side", rows.where(F.col("status") == late_ops.TOO_LATE)
                                    .select("seq", "idx", "name", "event_ms", "num"), batch_id)
 
@@ -113,6 +114,7 @@ def late_window_step(df: DataFrame, batch_id: int, store: Store, size_ms: int =
     kept = kept.join(F.broadcast(running), F.lit(True), "left").where(alive).drop("event_ms")
     store.write_state("fired", kept, batch_id)
     store.write_state("max", running, batch_id)
+    rows.unpersist()
 
 
 def late_window_flush(store: Store) -> None:
