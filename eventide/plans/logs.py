@@ -83,7 +83,11 @@ def app_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted per (app, mode, line) first, so a hot app is partially aggregated
     before any shuffle and the distinct count needs no global set.
     """
-    items = log_items(spark, data_dir)
+    return usage_counts(log_items(spark, data_dir))
+
+
+def usage_counts(items: DataFrame) -> DataFrame:
+    """Items and distinct log lines per (app_name, mode) of flattened items."""
     per_line = items.groupBy("app_name", "mode", "log_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_line.groupBy("app_name", "mode").agg(
         F.sum("_n").cast("bigint").alias("items"), F.count(F.lit(1)).alias("lines"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.text import by_space
+from eventide.functions.text import by_non_word, by_space
 from eventide.operators import rules as rule_ops
 from eventide.operators.ordering import summarize
 from eventide.plans.feed import count_words, parsed_values, tokens_and_rules, values_and_factors
@@ -20,6 +20,9 @@ from eventide.streaming.microbatch import Store, run_batches, store_for, table_s
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
                                   T.StructField("count", T.LongType())])
+ARRIVAL_WORD_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
+                                    T.StructField("word", T.StringType()),
+                                    T.StructField("count", T.LongType())])
 WINDOW_WORD_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                                    T.StructField("window_end", T.TimestampType()),
                                    T.StructField("word", T.StringType()),
@@ -168,3 +171,30 @@ def arrival_window_sum_stream(spark: SparkSession, data_dir: str, root: str | No
          .trigger(availableNow=True).start())
     q.awaitTermination()
     return store.latest("counts", SUM_SCHEMA, ["window_start", "parity"])
+
+
+def windowed_word_count_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                               glob: str | None = None, max_files: int | None = None,
+                               size: str = "3 seconds", lateness: str | None = None) -> DataFrame:
+    """Non-word-separated tokens per arrival-time window, as a continuous job.
+
+    The same windows as the processing-time count, but on the arrival time
+    recorded with each line, so a replay gives the same windows.  Spark's
+    update-mode aggregation keeps the counts; the latest count per (window,
+    word) is returned.  ``lateness`` optionally bounds how long windows are
+    kept open.
+    """
+    store = store_for(spark, "windowed_word_count_stream", root)
+    lines = _feed_stream(spark, data_dir, glob, max_files).where(F.col("topic") == "words")
+    if lateness:
+        lines = lines.withWatermark("recv_ts", lateness)
+    counts = (lines.select(F.window("recv_ts", size).alias("w"),
+                           F.explode(by_non_word(F.col("line"))).alias("word"))
+                   .groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
+                   .select(F.col("w.start").alias("window_start"), "word", "count"))
+    q = (counts.writeStream.outputMode("update")
+         .foreachBatch(lambda df, batch_id: _write_updates(df, batch_id, store))
+         .option("checkpointLocation", store.checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return store.latest("counts", ARRIVAL_WORD_SCHEMA, ["window_start", "word"])

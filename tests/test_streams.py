@@ -45,6 +45,9 @@ CASES = {
     "live_entities": (devices_stream.live_entities_stream, devices.live_entities, "device_log"),
     "arrival_window_sum": (feed_stream.arrival_window_sum_stream, feed.arrival_window_sum,
                            "control_feed"),
+    "windowed_word_count": (feed_stream.windowed_word_count_stream, feed.windowed_word_count,
+                            "control_feed"),
+    "app_usage_counts": (logs_stream.app_usage_counts_stream, logs.app_usage_counts, "app_logs"),
     "state_machine": (devices_stream.state_machine_stream, devices.state_machine_replay,
                       "device_log"),
     "transaction_alerts": (transactions_stream.transaction_alerts_stream,
