@@ -36,6 +36,11 @@ SIDE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                             T.StructField("event_ms", T.LongType()),
                             T.StructField("num", T.LongType())])
 KEYS = ["idx", "window_start_ms"]
+STATUS_COLUMNS = [(late_ops.ON_TIME, "on_time"), (late_ops.LATE, "late_accepted"),
+                  (late_ops.TOO_LATE, "too_late")]
+STATUS_SCHEMA = T.StructType([T.StructField("idx", T.IntegerType())]
+                             + [T.StructField(n, T.LongType()) for _, n in STATUS_COLUMNS])
+INVALID_SCHEMA = T.StructType([T.StructField("seq", T.LongType())])
 
 
 def _names_in_order(seq: str = "seq", name: str = "name"):
@@ -65,6 +70,9 @@ def late_window_step(df: DataFrame, batch_id: int, store: Store, size_ms: int =
     rows = late_ops.classify(traced, size_ms, lateness_ms).persist()
     store.write_output("side", rows.where(F.col("status") == late_ops.TOO_LATE)
                                    .select("seq", "idx", "name", "event_ms", "num"), batch_id)
+    store.write_output("status", rows.groupBy("idx").agg(
+        *[F.count(F.when(F.col("status") == st, 1)).alias(name) for st, name in STATUS_COLUMNS]),
+        batch_id)
 
     # On-time content, appended to what earlier batches left open.
     on = (rows.where(F.col("status") == late_ops.ON_TIME).groupBy(*KEYS)
@@ -150,3 +158,21 @@ def late_window_stream(spark: SparkSession, data_dir: str, root: str | None = No
                        glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Every firing of the late-data window job run as a stream."""
     return firings_of(run_late_window(spark, data_dir, root, glob, max_files))
+
+
+def lateness_summary_of(store: Store) -> DataFrame:
+    """Per index, on-time, late-accepted and too-late counts, plus one row of parse failures."""
+    per_idx = (store.emitted("status", STATUS_SCHEMA).groupBy("idx")
+                    .agg(*[F.sum(n).alias(n) for _, n in STATUS_COLUMNS])
+                    .withColumn("invalid", F.lit(0).cast("bigint")))
+    bad = store.emitted("invalid", INVALID_SCHEMA).agg(
+        F.lit(None).cast("int").alias("idx"),
+        *[F.lit(0).cast("bigint").alias(n) for _, n in STATUS_COLUMNS],
+        F.count(F.lit(1)).alias("invalid"))
+    return per_idx.unionByName(bad)
+
+
+def lateness_summary_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                            glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Lateness counts per index kept by the late-data stream as it classifies rows."""
+    return lateness_summary_of(run_late_window(spark, data_dir, root, glob, max_files))

@@ -37,6 +37,8 @@ CASES = {
     "scale_by_factor": (feed_stream.scale_by_factor_stream, feed.scale_by_factor,
                         "control_feed"),
     "late_window": (timed_stream.late_window_stream, timed.late_window_firings, "timed_lines"),
+    "lateness_summary": (timed_stream.lateness_summary_stream, timed.lateness_summary,
+                         "timed_lines"),
     "tick_merge": (ticks_stream.tick_merge_stream, ticks.tick_window_merge, "ticks"),
     "count_window_average": (ticks_stream.count_window_average_stream,
                              ticks.count_window_average, "ticks"),
