@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.plans.behavior import SIZE, SLIDE, rank_items, views
+from eventide.operators.windows import top_n_per_group
+from eventide.plans.behavior import SIZE, SLIDE, TOP_N, filter_behavior, views
 from eventide.streaming.microbatch import Store, store_for, table_stream
 
 # How far behind the largest event time read a view may still arrive.
@@ -25,6 +26,10 @@ RANK_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType()),
                             T.StructField("item_rank", T.IntegerType()),
                             T.StructField("item_id", T.LongType()),
                             T.StructField("view_count", T.LongType())])
+CATEGORY_RANK_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType()),
+                                     T.StructField("category_rank", T.IntegerType()),
+                                     T.StructField("category_id", T.IntegerType()),
+                                     T.StructField("view_count", T.LongType())])
 
 
 def _write_updates(df: DataFrame, batch_id: int, store: Store) -> None:
@@ -42,7 +47,7 @@ def sliding_item_counts_stream(spark: SparkSession, data_dir: str, root: str | N
     latest count per (window_end, item) is returned.
     """
     store = store_for(spark, "sliding_item_counts_stream", root)
-    counts = (_window_counts(spark, data_dir, glob, max_files, lateness)
+    counts = (_window_counts(_item_views(spark, data_dir, glob, max_files), "item_id", lateness)
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "item_id", "view_count"))
     q = (counts.writeStream.outputMode("update")
@@ -53,54 +58,76 @@ def sliding_item_counts_stream(spark: SparkSession, data_dir: str, root: str | N
     return store.latest("counts", COUNT_SCHEMA, ["window_end", "item_id"])
 
 
-def _window_counts(spark: SparkSession, data_dir: str, glob: str | None, max_files: int | None,
-                   lateness: str) -> DataFrame:
-    """Streaming view counts per sliding window and item, with the lateness watermark."""
-    v = (views(table_stream(spark, data_dir, "behavior_log", glob, max_files))
-         .select("item_id", F.timestamp_seconds("ts_s").alias("ts"))
-         .withWatermark("ts", lateness))
-    return (v.groupBy(F.window("ts", SIZE, SLIDE).alias("w"), "item_id")
-             .agg(F.count(F.lit(1)).alias("view_count")))
+def _item_views(spark: SparkSession, data_dir: str, glob: str | None,
+                max_files: int | None) -> DataFrame:
+    return views(table_stream(spark, data_dir, "behavior_log", glob, max_files)).select(
+        "item_id", F.timestamp_seconds("ts_s").alias("ts"))
 
 
-def _rank_closed(df: DataFrame, batch_id: int, store: Store) -> None:
-    counts = df.select(F.col("w.end").alias("window_end"), "item_id", "view_count")
-    store.write_output("ranked", rank_items(counts), batch_id)
+def _category_views(spark: SparkSession, data_dir: str, glob: str | None,
+                    max_files: int | None) -> DataFrame:
+    df = filter_behavior(table_stream(spark, data_dir, "behavior_log", glob, max_files))
+    return (df.where(F.col("category_id").isNotNull() & F.col("ts_s").isNotNull())
+              .select("category_id", F.timestamp_seconds("ts_s").alias("ts")))
 
 
-def hot_items_flush(store: Store) -> None:
-    """At end of input every window still open is complete: rank and emit them all.
+def _window_counts(rows: DataFrame, key: str, lateness: str) -> DataFrame:
+    """Streaming view counts per sliding window and key, with the lateness watermark."""
+    return (rows.withWatermark("ts", lateness)
+                .groupBy(F.window("ts", SIZE, SLIDE).alias("w"), key)
+                .agg(F.count(F.lit(1)).alias("view_count")))
 
-    The open windows' counts are read from the query's own state in the
-    checkpoint (Spark's state data source), as of the last committed batch.
-    """
-    if store.last_batch() is None:
-        return
-    state = store.spark.read.format("statestore").load(store.checkpoint).select("key.*", "value.*")
-    # The state key is (window, item_id) under Spark's own names; the value is the count.
-    window, item, count = state.columns
-    open_counts = state.select(F.col(window)["end"].alias("window_end"),
-                               F.col(item).alias("item_id"), F.col(count).alias("view_count"))
-    store.write_flush("ranked", rank_items(open_counts))
 
+def _rank(counts: DataFrame, key: str, rank_name: str) -> DataFrame:
+    """The top keys of each window by views, ties broken by the smaller key."""
+    ranked = top_n_per_group(counts, ["window_end"], "view_count", [key], TOP_N, rank_name)
+    return ranked.select("window_end", rank_name, key, "view_count")
 
-def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                     glob: str | None = None, max_files: int | None = None,
-                     lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Top three items per sliding window, each window ranked and emitted once.
+
+def _ranked_windows(spark: SparkSession, name: str, rows: DataFrame, key: str, rank_name: str,
+                    schema: T.StructType, root: str | None, lateness: str) -> DataFrame:
+    """Rank each sliding window once: when the watermark closes it, or at end of input.
 
     Window counts are Spark's streaming aggregation state; in append mode a
-    window is emitted once, complete, when the watermark (largest event time
-    minus the allowed lateness) passes its end, and is ranked in the same
-    micro-batch.  Windows still open at the end of input are ranked from the
-    checkpointed state.
+    window is emitted once, complete, when the watermark passes its end, and
+    is ranked in that micro-batch.  Windows still open at the end of input
+    are ranked from the checkpointed state (Spark's state data source, as of
+    the last committed batch).
     """
-    store = store_for(spark, "hot_items_stream", root)
-    counts = _window_counts(spark, data_dir, glob, max_files, lateness)
-    q = (counts.writeStream.outputMode("append")
-         .foreachBatch(lambda df, batch_id: _rank_closed(df, batch_id, store))
+    store = store_for(spark, name, root)
+
+    def rank_closed(df: DataFrame, batch_id: int) -> None:
+        counts = df.select(F.col("w.end").alias("window_end"), key, "view_count")
+        store.write_output("ranked", _rank(counts, key, rank_name), batch_id)
+
+    q = (_window_counts(rows, key, lateness).writeStream.outputMode("append")
+         .foreachBatch(rank_closed)
          .option("checkpointLocation", store.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    hot_items_flush(store)
-    return store.emitted("ranked", RANK_SCHEMA, flush=True)
+    if store.last_batch() is not None:
+        state = spark.read.format("statestore").load(store.checkpoint).select("key.*", "value.*")
+        # The state key is (window, key) under Spark's own names; the value is the count.
+        window, k, count = state.columns
+        open_counts = state.select(F.col(window)["end"].alias("window_end"),
+                                   F.col(k).alias(key), F.col(count).alias("view_count"))
+        store.write_flush("ranked", _rank(open_counts, key, rank_name))
+    return store.emitted("ranked", schema, flush=True)
+
+
+def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                     glob: str | None = None, max_files: int | None = None,
+                     lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Top three items per sliding window, each window ranked and emitted once."""
+    return _ranked_windows(spark, "hot_items_stream",
+                           _item_views(spark, data_dir, glob, max_files), "item_id",
+                           "item_rank", RANK_SCHEMA, root, lateness)
+
+
+def hot_categories_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                          glob: str | None = None, max_files: int | None = None,
+                          lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """Top three categories per sliding window, each window ranked and emitted once."""
+    return _ranked_windows(spark, "hot_categories_stream",
+                           _category_views(spark, data_dir, glob, max_files), "category_id",
+                           "category_rank", CATEGORY_RANK_SCHEMA, root, lateness)

@@ -28,6 +28,8 @@ from tests.compare import assert_same, spark_rows
 
 CASES = {
     "hot_items": (behavior_stream.hot_items_stream, behavior.hot_items, "behavior_log"),
+    "hot_categories": (behavior_stream.hot_categories_stream, behavior.hot_categories,
+                       "behavior_log"),
     "sliding_item_counts": (behavior_stream.sliding_item_counts_stream,
                             behavior.sliding_item_counts, "behavior_log"),
     "log_apps": (logs_stream.log_apps_stream, logs.log_apps, "app_logs"),
