@@ -38,23 +38,32 @@ def _expiries(seg: DataFrame, timeout_ms: int) -> DataFrame:
 
 def heartbeat_step(df: DataFrame, batch_id: int, store: Store, timeout_ms: int = TIMEOUT_MS,
                    grace_ms: int = IDLE_GRACE_MS) -> None:
-    """Continue every live segment with the batch's events; emit the expiries that are certain.
+    """Continue the live segments with the batch's events; emit the expiries that are certain.
 
-    A live segment re-enters the batch as a register at its registered_seq
-    with time last_seen, which is exactly the state the segment stands in.
+    A live segment of an entity with events in the batch re-enters it as a
+    register at its registered_seq with time last_seen, which is exactly the
+    state the segment stands in.  Live segments of the other entities only
+    face the idle check, without passing through the segment scan.
     """
     live = store.read_state("live", before=batch_id)
     seen = store.read_state("as_of", before=batch_id)
     events = df.select("entity_id", "seq", "op", "ts_ms")
+    untouched = None
     if live is not None:
-        events = events.unionByName(live.select(
+        touched = events.select(F.col("entity_id").alias("_id")).distinct()
+        on = live["entity_id"].eqNullSafe(touched["_id"])
+        untouched = live.join(touched, on, "left_anti")
+        events = events.unionByName(live.join(touched, on, "left_semi").select(
             "entity_id", F.col("registered_seq").alias("seq"), F.lit(REGISTER).alias("op"),
             F.col("last_seen_ms").alias("ts_ms")))
     seg = heartbeat_segments(events, timeout_ms, settle=False)
+    open_now = seg.where(F.col("outcome") == "open").select(*LIVE_SCHEMA.fieldNames())
+    if untouched is not None:
+        open_now = open_now.unionByName(untouched.select(*LIVE_SCHEMA.fieldNames()))
     as_of = df.agg(F.max("ts_ms").alias("as_of"))
     if seen is not None:
         as_of = as_of.unionByName(seen).agg(F.max("as_of").alias("as_of"))
-    still = seg.where(F.col("outcome") == "open").join(F.broadcast(as_of), F.lit(True))  # one row
+    still = open_now.join(F.broadcast(as_of), F.lit(True))  # one row
     idle = F.coalesce(F.col("as_of") - F.col("last_seen_ms") > timeout_ms + grace_ms,
                       F.lit(False))
     fired = _expiries(seg.where(F.col("outcome") == "expired"), timeout_ms).unionByName(
