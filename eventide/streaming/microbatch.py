@@ -49,6 +49,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[int]] = {}
 
     @property
     def checkpoint(self) -> str:
@@ -80,7 +81,21 @@ class Store:
         return self.spark.read.parquet(f"{self.root}/state/{name}/v={vs[-1]}")
 
     def write_state(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Write the state left after ``batch_id``; drop this run's older versions.
+
+        A replay of a batch reads the latest version below it, so the two
+        newest versions are kept.  Only versions written by this store in
+        this run are removed.
+        """
         df.write.mode("overwrite").parquet(f"{self.root}/state/{name}/v={batch_id}")
+        mine = self._written.setdefault(name, [])
+        if batch_id not in mine:
+            mine.append(batch_id)
+        mine.sort()
+        while len(mine) > 2:
+            old = mine.pop(0)
+            p, fs = _fs(self.spark, f"{self.root}/state/{name}/v={old}")
+            fs.delete(p, True)
 
     def write_output(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/out/{name}/batch={batch_id}")

@@ -137,3 +137,14 @@ def test_processing_time_word_count_counts_every_token_once(spark, sf001):
     spans = got.select((F.col("window_end").cast("long") - F.col("window_start").cast("long"))
                        .alias("d")).distinct().collect()
     assert [r.d for r in spans] == [3]
+
+
+def test_a_run_keeps_only_its_two_newest_state_versions(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="stream-in-", dir="/tmp")
+    root = _shared(spark, "pruned")
+    write_chunks(sf001, "control_feed", 5, folder)
+    got = feed_stream.replace_by_rules_stream(spark, folder, root=root,
+                                              glob="control_feed-*.parquet", max_files=1)
+    assert_same(spark_rows(got), spark_rows(feed.replace_by_rules(spark, sf001)))
+    state = os.path.join(root.replace("file:", ""), "state", "rules")
+    assert sorted(os.listdir(state)) == ["v=3", "v=4"]
