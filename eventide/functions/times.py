@@ -27,6 +27,20 @@ def to_epoch_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def epoch_ms_to_utc_text(ms: Column, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column:
-    """Epoch milliseconds formatted as a UTC wall clock."""
-    return F.date_format(F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ)), pattern)
+def epoch_ms_to_utc_text(ms: Column) -> Column:
+    """Epoch milliseconds as a UTC wall clock, 'yyyy-MM-dd HH:mm:ss.SSS'.
+
+    The text is built from the whole days and the milliseconds of the day,
+    so it never passes through the session time zone, where a
+    daylight-saving gap would shift a wall-clock time that does not exist
+    locally.
+    """
+    day = F.floor(ms / 86_400_000)
+    of_day = ms - day * 86_400_000
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int"))
+    clock = F.format_string("%02d:%02d:%02d.%03d",
+                            F.floor(of_day / 3_600_000).cast("int"),
+                            (F.floor(of_day / 60_000) % 60).cast("int"),
+                            (F.floor(of_day / 1000) % 60).cast("int"),
+                            (of_day % 1000).cast("int"))
+    return F.concat(date.cast("string"), F.lit(" "), clock)

@@ -278,3 +278,19 @@ def test_lineage_fixture(spark):
                    (6, "input", "x"), (8, "input", "t"), (8, "output", "t")]
     usage = {r.table_name: (r.readers, r.writers) for r in table_usage(table_lineage(df)).collect()}
     assert usage["t"] == (1, 1) and usage["x"] == (1, 0)
+
+
+def test_utc_text_ignores_session_zone(spark):
+    from eventide.functions.times import epoch_ms_to_utc_text
+    # 2026-03-08 02:04:59.999 UTC: a wall clock that does not exist in New York that night.
+    ms = 1772935499999
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = (spark.createDataFrame([(ms,), (0,), (-1,)], "ms long")
+                    .select(epoch_ms_to_utc_text(F.col("ms")).alias("t")).collect())
+            assert [r.t for r in rows] == ["2026-03-08 02:04:59.999", "1970-01-01 00:00:00.000",
+                                           "1969-12-31 23:59:59.999"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
