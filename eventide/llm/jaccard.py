@@ -246,6 +246,27 @@ def _verified(docs: DataFrame, sized: DataFrame, groups: DataFrame, words: int,
     return pairs.withColumn("task", task).groupBy("task", "first", "second").applyInPandas(_compare(percent), "a long, b long")
 
 
+def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Rows of ``docs(doc_id, text, ...)`` without near copies: of each group, the one with the smallest doc_id.
+
+    Texts without words are all kept.  Rows that repeat id and text are copies too.
+    """
+    grouped = similar_documents(docs, words, percent).where("root is not null").groupBy("root", "doc_id", "text_hash").count()
+    grouped = saved(grouped, "grouped")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = grouped.groupBy("root").agg(F.min(place).alias("first"), F.sum("count").alias("size")).where("size > 1")
+    copies = grouped.join(first, "root").withColumn("kept", place == F.col("first")).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept", "count").where("not kept or count > 1")
+    copies = saved(copies, "copies")
+
+    def matched(rows: DataFrame, how: str) -> DataFrame:
+        rows = broadcast_if_small(rows.select("_id", "_hash"), BROADCAST_IDS)
+        return docs.join(rows, docs["doc_id"].eqNullSafe(rows["_id"]) & (F.xxhash64(docs["text"]) == rows["_hash"]), how)
+
+    return matched(copies, "left_anti").unionByName(
+        matched(copies.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by a similarity of 0.85 or more on four-word shingles."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -73,6 +73,16 @@ def _words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return np.concatenate(hashes), np.concatenate(places)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words in their order, one text after the other; and their bounds."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    hashes, places = _words(data, offsets[:-1][np.diff(offsets) > 0], offsets[1:])
+    return hashes, np.searchsorted(places, offsets)
+
+
 def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted, one text after the other; and their bounds.
 
@@ -80,12 +90,7 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
     ``words`` words is one shingle.  Null, empty and blank texts have none.
     Text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-    word, place = _words(data, offsets[:-1][np.diff(offsets) > 0], offsets[1:])
-    first = np.searchsorted(place, offsets)
+    word, first = word_hashes(texts)
     count = np.diff(first)
     size = np.where(count > 0, np.maximum(count - words + 1, 1), 0)
     bounds = np.concatenate([[0], np.cumsum(size)])
