@@ -47,10 +47,20 @@ def json_array_elements(payload: Column) -> Column:
     return F.when(payload.isNotNull() & F.coalesce(ok, F.lit(False)), F.get(wrapped, 0))
 
 
-def all_objects(elements: Column) -> Column:
-    """True when every element text is a JSON object."""
-    return F.coalesce(F.forall(elements, lambda e: e.isNotNull() & e.startswith("{")),
-                      F.lit(False))
+def all_objects(payload: Column) -> Column:
+    """True when every element of a JSON array is an object; a text that looks like one isn't."""
+    return F.coalesce(F.forall(F.from_json(payload, "array<map<string, string>>", STRICT_JSON),
+                               lambda e: e.isNotNull()), F.lit(False))
+
+
+# Everything up to a number outside of texts, then the number.
+_NUMBER = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def numbers_as_text(payload: Column) -> Column:
+    """JSON with its numbers quoted, so that parsing keeps them as written (``1.50``, ``1e5``)."""
+    odd = payload.rlike(r'"(?:app|mode)"\s*:[^",}]*\d[.eE]')
+    return F.when(odd, F.regexp_replace(payload, _NUMBER, '$1"$2"')).otherwise(payload)
 
 
 def element_sources(payload: Column, elements: Column) -> Column:
@@ -60,6 +70,6 @@ def element_sources(payload: Column, elements: Column) -> Column:
     element's source is not an object that parse fails as a whole, and the
     elements are then parsed one by one so only the odd element reads null.
     """
-    whole = F.from_json(payload, SOURCE_SCHEMA, STRICT_JSON)
+    whole = F.from_json(numbers_as_text(payload), SOURCE_SCHEMA, STRICT_JSON)
     per_element = F.transform(elements, lambda e: F.from_json(e, ELEMENT_SCHEMA, STRICT_JSON))
     return F.transform(F.coalesce(whole, per_element), lambda x: x["source"])

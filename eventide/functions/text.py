@@ -12,11 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that are not ASCII word characters (the Java \W class).
-NON_WORD = "[^A-Za-z0-9_]+"
+NON_WORD = "[^A-Za-z0-9_]"
 
 
-def _java_split(text: Column, sep_regex: str) -> Column:
-    stripped = F.regexp_replace(text, f"(?:{sep_regex})+$", "")
+def _java_split(text: Column, separator: str, sep_regex: str) -> Column:
+    """``separator`` is the class of separating characters, ``sep_regex`` one separation."""
+    # Tried only where a run begins, and without backtracking, so the time follows the length.
+    stripped = F.regexp_replace(text, f"(?<!{separator}){separator}++$", "")
     return (F.when(text == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, sep_regex, -1)))
@@ -24,12 +26,12 @@ def _java_split(text: Column, sep_regex: str) -> Column:
 
 def by_space(text: Column) -> Column:
     """Split on the single space character, Java style."""
-    return _java_split(text, " ")
+    return _java_split(text, "[ ]", " ")
 
 
 def by_non_word(text: Column) -> Column:
     """Split on runs of characters other than ASCII letters, digits, underscore."""
-    return _java_split(text, NON_WORD)
+    return _java_split(text, NON_WORD, NON_WORD + "+")
 
 
 def non_empty_pieces(text: Column, sep_regex: str = " ") -> Column:

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 
 # Comments ('--' to end of line, '/* */') and single-quoted literals, matched
 # left to right so a quote inside a comment (or the reverse) is handled.
-_BLANKS = r"(?s)--[^\n]*|/\*.*?(\*/|$)|'([^']|'')*('|$)"
+_BLANKS = r"(?s)--[^\n]*|/\*.*?(\*/|$)|'[^']*('|$)"
 _NAME = r"([a-z_0-9][a-z_0-9.]*)"
 _INPUT = r"\b(?:from|join)\s+" + _NAME
 _OUTPUT = r"\binsert\s+(?:into\s+(?:table\s+)?|overwrite\s+table\s+)" + _NAME
-_CTE = r"(?:\bwith\s+(?:recursive\s+)?|,\s*)([a-z_0-9]+)\s+as\s*\("
-_COMMA_FROM = r"\bfrom\s+[a-z_0-9.]+(\s+(as\s+)?[a-z_0-9]+)?\s*,"
-_FUNC_FROM = r"\((?!\s*select\b)[^()]*\bfrom\b"
+_CTE = r"(?:\bwith\s+(?:recursive\s+)?|,\s*)([a-z_0-9]+)(?:\s*\([^()]*\)\s*|\s+)as\s*\("
+# A comma in a FROM clause; its end is the next clause or a parenthesis.
+_CLAUSES = "where|group|order|having|limit|union|intersect|except|select|lateral|cluster|sort|distribute|window|insert"
+_COMMA_FROM = rf"\bfrom\b(?:(?!\b(?:{_CLAUSES})\b)[^,()])*+,"
+_INNERMOST = r"\([^()]*\)"
+_FUNC_FROM = r"\((?!\s*(?:select|with|from)\b)[^()]*\bfrom\b[^()]*\)"
+# Levels of parentheses that are looked into.
+_LEVELS = 8
 
 
 def clean_sql(sql: Column) -> Column:
@@ -30,7 +35,12 @@ def clean_sql(sql: Column) -> Column:
 
 
 def is_unsupported(clean: Column) -> Column:
-    return (clean.contains("`") | clean.rlike(_COMMA_FROM) | clean.rlike(_FUNC_FROM))
+    """Parentheses are taken away from the inside, so each level is plain text when it is tested."""
+    found = clean.contains("`")
+    for _ in range(_LEVELS):
+        found |= clean.rlike(_COMMA_FROM) | clean.rlike(_FUNC_FROM)
+        clean = F.regexp_replace(clean, _INNERMOST, " q ")
+    return found | clean.rlike(_COMMA_FROM)
 
 
 def table_lineage(log: DataFrame, id_col: str = "query_id", sql_col: str = "sql") -> DataFrame:

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventide.functions.payload import (all_objects, element_sources, json_array_elements,
                                         payload_suffix)
@@ -31,7 +32,7 @@ def with_payload(lines: DataFrame, line: str = "line") -> DataFrame:
     payload = payload_suffix(F.col(line))
     out = lines.withColumn("payload", payload)
     elems = json_array_elements(F.col("payload"))
-    out = out.withColumn("_elems", F.when(all_objects(elems), elems))
+    out = out.withColumn("_elems", F.when(all_objects(F.col("payload")), elems))
     status = (F.when(F.col("payload").isNull(), "no_payload")
                .when(F.col("_elems").isNull(), "invalid").otherwise("ok"))
     return (out.withColumn("status", status)
@@ -49,8 +50,9 @@ def flatten_apps(lines: DataFrame) -> DataFrame:
 
 def flatten_items(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """(app_name, mode) per element whose source is an object; others are dropped."""
-    p = with_payload(lines).where(F.col("status") == "ok")
-    return (p.select("log_id", *extra, F.posexplode("_sources").alias("elem_pos", "_src"))
+    # Filtering on the source alone keeps Spark from parsing again for a status filter.
+    p = with_payload(lines)
+    return (p.select("log_id", *extra, F.posexplode_outer("_sources").alias("elem_pos", "_src"))
              .where(F.col("_src").isNotNull())
              .select("log_id", F.col("elem_pos").cast("int").alias("elem_pos"),
                      F.col("_src.app").alias("app_name"), F.col("_src.mode").alias("mode"),
@@ -100,7 +102,9 @@ def log_day_filter(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFr
 
 def read_day_partition(spark: SparkSession, path: str, day: str) -> DataFrame:
     """One day of a log folder partitioned by dt; only that partition is listed and read."""
-    return spark.read.parquet(path).where(F.col("dt") == day)
+    days = spark.read.parquet(path)
+    schema = StructType([StructField(f.name, StringType() if f.name == "dt" else f.dataType) for f in days.schema])
+    return spark.read.schema(schema).parquet(path).where(F.col("dt") == day)
 
 
 def log_epoch_millis(spark: SparkSession, data_dir: str, day: str = DAY) -> DataFrame:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Files that a load writes for each partition, at most.
+FILES_PER_PARTITION = 4
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -30,4 +34,13 @@ def append_by_position(df: DataFrame, table: str) -> None:
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
-    df.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    spark = df.sparkSession
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c not in parts]), F.lit(FILES_PER_PARTITION))
+    mode = "spark.sql.sources.partitionOverwriteMode"  # inserts take it from the session alone
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.repartition(*parts, spread).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)

@@ -7,6 +7,8 @@ minus the allowed lateness) passes their end; rows that late still count.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,13 +40,13 @@ def _write_updates(df: DataFrame, batch_id: int, store: Store) -> None:
 
 def sliding_item_counts_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                                glob: str | None = None, max_files: int | None = None,
-                               lateness: str = ALLOWED_LATENESS) -> DataFrame:
+                               lateness: str | None = None) -> DataFrame:
     """Per-item view counts of sliding windows, kept as Spark streaming state.
 
     A native windowed aggregation in update mode: each trigger writes the
-    counts it changed, the watermark (largest event time minus the allowed
-    lateness) lets Spark drop windows that can no longer change, and the
-    latest count per (window_end, item) is returned.
+    counts it changed, and the latest count per (window_end, item) is returned.
+    Every view counts, however late.  ``lateness`` bounds the state instead:
+    Spark then forgets windows that far behind the largest event time.
     """
     store = store_for(spark, "sliding_item_counts_stream", root)
     counts = (_window_counts(_item_views(spark, data_dir, glob, max_files), "item_id", lateness)
@@ -71,10 +73,10 @@ def _category_views(spark: SparkSession, data_dir: str, glob: str | None,
               .select("category_id", F.timestamp_seconds("ts_s").alias("ts")))
 
 
-def _window_counts(rows: DataFrame, key: str, lateness: str) -> DataFrame:
-    """Streaming view counts per sliding window and key, with the lateness watermark."""
-    return (rows.withWatermark("ts", lateness)
-                .groupBy(F.window("ts", SIZE, SLIDE).alias("w"), key)
+def _window_counts(rows: DataFrame, key: str, lateness: str | None) -> DataFrame:
+    """Streaming view counts per sliding window and key, with a watermark if ``lateness`` is given."""
+    rows = rows.withWatermark("ts", lateness) if lateness else rows
+    return (rows.groupBy(F.window("ts", SIZE, SLIDE).alias("w"), key)
                 .agg(F.count(F.lit(1)).alias("view_count")))
 
 
@@ -85,7 +87,8 @@ def _rank(counts: DataFrame, key: str, rank_name: str) -> DataFrame:
 
 
 def _ranked_windows(spark: SparkSession, name: str, rows: DataFrame, key: str, rank_name: str,
-                    schema: T.StructType, root: str | None, lateness: str) -> DataFrame:
+                    schema: T.StructType, root: str | None, lateness: str,
+                    ended: bool) -> DataFrame:
     """Rank each sliding window once: when the watermark closes it, or at end of input.
 
     Window counts are Spark's streaming aggregation state; in append mode a
@@ -105,29 +108,38 @@ def _ranked_windows(spark: SparkSession, name: str, rows: DataFrame, key: str, r
          .option("checkpointLocation", store.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    if store.last_batch() is not None:
+    dropped = sum(o.numRowsDroppedByWatermark for p in q.recentProgress for o in p.stateOperators)
+    if dropped:
+        warnings.warn(f"{name}: {dropped} counts came later than {lateness} and were left out", stacklevel=3)
+    if ended and store.last_batch() is not None:
         state = spark.read.format("statestore").load(store.checkpoint).select("key.*", "value.*")
         # The state key is (window, key) under Spark's own names; the value is the count.
         window, k, count = state.columns
         open_counts = state.select(F.col(window)["end"].alias("window_end"),
                                    F.col(k).alias(key), F.col(count).alias("view_count"))
         store.write_flush("ranked", _rank(open_counts, key, rank_name))
-    return store.emitted("ranked", schema, flush=True)
+    return store.emitted("ranked", schema, flush=ended)
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                      glob: str | None = None, max_files: int | None = None,
-                     lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Top three items per sliding window, each window ranked and emitted once."""
+                     lateness: str = ALLOWED_LATENESS, ended: bool = True) -> DataFrame:
+    """Top three items per sliding window, each window ranked and emitted once.
+
+    With ``ended=False`` more input will follow, and open windows wait for it.
+    """
     return _ranked_windows(spark, "hot_items_stream",
                            _item_views(spark, data_dir, glob, max_files), "item_id",
-                           "item_rank", RANK_SCHEMA, root, lateness)
+                           "item_rank", RANK_SCHEMA, root, lateness, ended)
 
 
 def hot_categories_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                           glob: str | None = None, max_files: int | None = None,
-                          lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Top three categories per sliding window, each window ranked and emitted once."""
+                          lateness: str = ALLOWED_LATENESS, ended: bool = True) -> DataFrame:
+    """Top three categories per sliding window, each window ranked and emitted once.
+
+    With ``ended=False`` more input will follow, and open windows wait for it.
+    """
     return _ranked_windows(spark, "hot_categories_stream",
                            _category_views(spark, data_dir, glob, max_files), "category_id",
-                           "category_rank", CATEGORY_RANK_SCHEMA, root, lateness)
+                           "category_rank", CATEGORY_RANK_SCHEMA, root, lateness, ended)

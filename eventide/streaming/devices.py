@@ -89,19 +89,21 @@ def heartbeat_flush(store: Store, timeout_ms: int = TIMEOUT_MS) -> None:
 
 
 def heartbeat_expiry_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                            glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                            glob: str | None = None, max_files: int | None = None, ended: bool = True) -> DataFrame:
     """Expiries of silent entities over the device log read as a stream.
 
     An expiry is emitted as soon as it is certain: when the entity's next
     event arrives too late, or when the entity has been silent for longer
     than the timeout plus the lateness grace.  At end of input the remaining
-    live segments are settled against the largest time read.
+    live segments are settled against the largest time read; with
+    ``ended=False`` more input will follow, and they wait for it.
     """
     store = store_for(spark, "heartbeat_expiry_stream", root)
     run_batches(table_stream(spark, data_dir, "device_log", glob, max_files),
                 heartbeat_step, store)
-    heartbeat_flush(store)
-    return store.emitted("expired", EXPIRY_SCHEMA, flush=True)
+    if ended:
+        heartbeat_flush(store)
+    return store.emitted("expired", EXPIRY_SCHEMA, flush=ended)
 
 
 def live_entities_stream(spark: SparkSession, data_dir: str, root: str | None = None,

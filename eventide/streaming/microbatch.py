@@ -25,13 +25,17 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, glob: str | Non
                  max_files: int | None = None) -> DataFrame:
     """Parquet files of input table ``table`` arriving in ``data_dir``, as a stream.
 
-    The table's declared schema is used; nothing is inferred.  By default only
-    the file ``<table>.parquet`` is read; ``glob`` picks other file names (for
-    instance a folder of chunk files), and ``max_files`` bounds each
+    The table's declared schema is used; nothing is inferred.  By default
+    ``<table>.parquet`` is read, a file or a folder of part files; ``glob``
+    picks other file names in ``data_dir``, and ``max_files`` bounds each
     micro-batch.  Files are taken in order of modification time.
     """
-    r = (spark.readStream.schema(SCHEMAS[table])
-         .option("pathGlobFilter", glob or f"{table}.parquet"))
+    r = spark.readStream.schema(SCHEMAS[table])
+    path, fs = _fs(spark, f"{data_dir}/{table}.parquet")
+    if glob is None and fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        data_dir = f"{data_dir}/{table}.parquet"
+    else:
+        r = r.option("pathGlobFilter", glob or f"{table}.parquet")
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
     return r.parquet(data_dir)

@@ -59,17 +59,20 @@ def tick_merge_flush(store: Store) -> None:
 
 
 def tick_merge_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                      glob: str | None = None, max_files: int | None = None) -> DataFrame:
+                      glob: str | None = None, max_files: int | None = None, ended: bool = True) -> DataFrame:
     """Merged five-second tick windows, each emitted once when it closes.
 
     A window closes when the running maximum of ts_ms reaches its end; since
     later ticks are clamped to that maximum, no later tick can fall into it.
     Windows still open at the end of input are flushed.
+    
+    With ``ended=False`` more input will follow, and what is open waits for it.
     """
     store = store_for(spark, "tick_merge_stream", root)
     run_batches(table_stream(spark, data_dir, "ticks", glob, max_files), tick_merge_step, store)
-    tick_merge_flush(store)
-    return store.emitted("merged", MERGED_SCHEMA, flush=True)
+    if ended:
+        tick_merge_flush(store)
+    return store.emitted("merged", MERGED_SCHEMA, flush=ended)
 
 
 def pair_step(df: DataFrame, batch_id: int, store: Store) -> None:

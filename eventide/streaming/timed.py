@@ -135,12 +135,16 @@ def late_window_flush(store: Store) -> None:
 
 
 def run_late_window(spark: SparkSession, data_dir: str, root: str | None = None,
-                    glob: str | None = None, max_files: int | None = None) -> Store:
-    """Run the late-data window job over all available lines; return its store."""
+                    glob: str | None = None, max_files: int | None = None, ended: bool = True) -> Store:
+    """Run the late-data window job over all available lines; return its store.
+
+    With ``ended=False`` more input will follow, and what is open waits for it.
+    """
     store = store_for(spark, "late_window_stream", root)
     run_batches(table_stream(spark, data_dir, "timed_lines", glob, max_files),
                 late_window_step, store)
-    late_window_flush(store)
+    if ended:
+        late_window_flush(store)
     return store
 
 
@@ -155,9 +159,12 @@ def side_output_of(store: Store) -> DataFrame:
 
 
 def late_window_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                       glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Every firing of the late-data window job run as a stream."""
-    return firings_of(run_late_window(spark, data_dir, root, glob, max_files))
+                       glob: str | None = None, max_files: int | None = None, ended: bool = True) -> DataFrame:
+    """Every firing of the late-data window job run as a stream.
+
+    With ``ended=False`` more input will follow, and what is open waits for it.
+    """
+    return firings_of(run_late_window(spark, data_dir, root, glob, max_files, ended))
 
 
 def lateness_summary_of(store: Store) -> DataFrame:

@@ -255,10 +255,8 @@ def test_kv_fixture(spark):
 def test_lineage_fixture(spark):
     # Made-up statements covering the supported and unsupported shapes.
     stmts = [
-        (1, "SELECT s.student_id, s.student_name, sub.subject_name, count(e.subject_name) "
-            "FROM students s JOIN subjects sub LEFT JOIN examinations e "
-            "ON s.student_id = e.student_id AND sub.subject_name = e.subject_name "
-            "GROUP BY s.student_id, sub.subject_name"),
+        (1, "SELECT depot, sum(kilos) FROM parcels JOIN routes USING (route) "
+            "JOIN depots ON routes.ends_at = depots.code WHERE kilos > 5 GROUP BY depot"),
         (2, "WITH t AS (SELECT * FROM Ods.Src) INSERT OVERWRITE TABLE dw.dst "
             "PARTITION (dt='x') SELECT * FROM t JOIN dim -- FROM hidden\n"),
         (3, "SELECT extract(day FROM ts) FROM a"),
@@ -271,8 +269,8 @@ def test_lineage_fixture(spark):
     df = spark.createDataFrame(stmts, "query_id long, sql string")
     got = sorted((r.query_id, r.direction, r.table_name or "")
                  for r in table_lineage(df).collect())
-    assert got == [(1, "input", "examinations"), (1, "input", "students"),
-                   (1, "input", "subjects"),
+    assert got == [(1, "input", "depots"), (1, "input", "parcels"),
+                   (1, "input", "routes"),
                    (2, "input", "dim"), (2, "input", "ods.src"), (2, "output", "dw.dst"),
                    (3, "unsupported", ""), (4, "unsupported", ""), (5, "unsupported", ""),
                    (6, "input", "x"), (8, "input", "t"), (8, "output", "t")]
