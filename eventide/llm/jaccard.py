@@ -29,6 +29,8 @@ from eventide.operators.joins import broadcast_if_small
 BAND_RATIO = 1.5
 # Segments with fewer elements say little; others are indexed in their place.
 STRONG = 3
+# Smaller segments, on average, match too often by shared passages: deletions then allow larger ones.
+LEAST_LOAD = 5
 # Assumed chance that a shingle of one document occurs in an unrelated one.
 COMMON = 0.05
 # Shingles that one comparison task holds on either side.
@@ -64,6 +66,8 @@ class Bands:
         need = (differ + 1 + deletions) // (1 + deletions)
         segments = need + (need + 7) // 8 if need > 1 else 1
         load = size / segments
+        if need > 1 and not deletions and load < LEAST_LOAD:
+            return math.inf, deletions, segments
         chance = math.exp(-load * (1 - COMMON)) - sum(
             math.exp(-load) * (load * COMMON) ** k / math.factorial(k) for k in range(STRONG))
         return segments + deletions * size + near * segments * max(chance, 0.0), deletions, segments
@@ -99,7 +103,8 @@ class Bands:
                 part = slice(None)
             if deletions:
                 out.append(total[segment[part]] - mixed[part])
-        return mix(np.concatenate(out)).view(np.int64) if out else np.zeros(0, np.int64)
+        # 48 bits tell entries apart well enough for candidates, and compress better.
+        return (mix(np.concatenate(out)) >> np.uint64(16)).view(np.int64) if out else np.zeros(0, np.int64)
 
 
 def _merge(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
