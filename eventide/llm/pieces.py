@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 # Text bytes whose ids are held at once, unless one text alone is longer.
 SLICE_BYTES = 1 << 23
 # Distinct pieces kept by each Python worker before it starts anew.
-KEPT_PIECES = 1_500_000
+KEPT_PIECES = 1_000_000
 # Spaces of the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0                　"
 
@@ -105,6 +105,8 @@ class PieceEncoder:
             ids, lengths[first] = self._ids(begins)
             starts[first] = len(pool) + np.cumsum(lengths[first]) - lengths[first]
             pool = np.append(pool, ids)
+        del parts, pieces, slots
+        pa.default_memory_pool().release_unused()  # two workers share an executor's memory
         ends = np.concatenate([[0], np.cumsum(lengths)])
         return pool[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])], ends[offsets]
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at once; a longer text is cut at white space.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
