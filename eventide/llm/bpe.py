@@ -88,6 +88,8 @@ class PrefixTable:
         last = [-1] * (len(word) + 1)
         fits = self.fits
         for end, (token, size) in self.automaton.iter(word):
+            if last[end + 1] >= 0:  # a prefix has one last token only
+                continue
             if begin := end + 1 - size:
                 if (before := last[begin]) < 0:
                     continue
