@@ -106,8 +106,12 @@ def train_on_languages(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE)
     Rows without text or language are left out.
     """
     known = docs.where("text is not null and lang is not null")
+    # Only about twice as many ids as needed are sorted, however common a language is.
+    share = known.groupBy("lang").agg((F.lit(2.0 * per_language) / F.count("*")).alias("share"))
+    low = known.select("doc_id", "lang").join(F.broadcast(share), "lang").where(
+        F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 <= F.col("share"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
+    ids = low.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
     # Their number is bounded by the languages.
     known = known.join(F.broadcast(ids.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("lang", "text")
 
