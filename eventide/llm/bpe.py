@@ -25,8 +25,9 @@ from eventide.llm.pieces import WHITE_SPACE, PieceEncoder, slices, tokenizer_fil
 # Distance from a character to its form at the end of a word.
 _END = 0x1000
 _NEVER = 1 << 40
-# Pairs of tokens whose fit is remembered.
+# Pairs of tokens whose fit is remembered, and words whose ids are.
 _KEPT_PAIRS = 1_000_000
+_KEPT_WORDS = 500_000
 
 
 class PrefixTable:
@@ -121,17 +122,26 @@ def prefix_encoder(definition: str) -> PieceEncoder:
     cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else re.compile("(?!)")
     run = re.compile(f"[^{WHITE_SPACE}]+")
 
+    known_words: dict[str, list[int]] = {}
+
+    def ids_of(word: str) -> list[int]:
+        if (ids := known_words.get(word)) is None:
+            if len(known_words) > _KEPT_WORDS:
+                known_words.clear()
+            ids = known_words[word] = table.encode(word)
+        return ids
+
     def words(runs: list[str]) -> list[list[int]]:
         text = library.normalizer.normalize_str(" ".join(runs)) if runs else ""
         if text.count(" ") != max(0, len(runs) - 1):
             return [x for r in runs for x in words([r])] if len(runs) > 1 else [
-                [i for w, _ in library.pre_tokenizer.pre_tokenize_str(text) for i in table.encode(w)]]
+                [i for w, _ in library.pre_tokenizer.pre_tokenize_str(text) for i in ids_of(w)]]
         out: list[list[int]] = [[] for _ in runs]
         at, end = 0, text.find(" ") % (len(text) + 1)
         for word, (start, _) in library.pre_tokenizer.pre_tokenize_str(text):
             while start > end:
                 at, end = at + 1, text.find(" ", end + 1) % (len(text) + 1)
-            out[at] += table.encode(word)
+            out[at] += ids_of(word)
         return out
 
     def encode(pieces: list[str]) -> list[list[int]]:
