@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.windows import top_n_per_group
+from eventide.operators.windows import spread_panes, top_n_per_group
 from eventide.plans.behavior import SIZE, SLIDE, TOP_N, filter_behavior, views
 from eventide.streaming.microbatch import Store, store_for, table_stream
 
 # How far behind the largest event time read a view may still arrive.
 ALLOWED_LATENESS = "3 days"
 
-COUNT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                             T.StructField("window_end", T.TimestampType()),
-                             T.StructField("item_id", T.LongType()),
-                             T.StructField("view_count", T.LongType())])
+PANE_SCHEMA = T.StructType([T.StructField("pane_start", T.TimestampType()),
+                            T.StructField("item_id", T.LongType()),
+                            T.StructField("view_count", T.LongType())])
 RANK_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType()),
                             T.StructField("item_rank", T.IntegerType()),
                             T.StructField("item_id", T.LongType()),
@@ -35,7 +34,7 @@ CATEGORY_RANK_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType
 
 
 def _write_updates(df: DataFrame, batch_id: int, store: Store) -> None:
-    store.write_output("counts", df, batch_id)
+    store.write_output("panes", df, batch_id)
 
 
 def sliding_item_counts_stream(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -43,21 +42,22 @@ def sliding_item_counts_stream(spark: SparkSession, data_dir: str, root: str | N
                                lateness: str | None = None) -> DataFrame:
     """Per-item view counts of sliding windows, kept as Spark streaming state.
 
-    A native windowed aggregation in update mode: each trigger writes the
-    counts it changed, and the latest count per (window_end, item) is returned.
+    The state holds one count per item and five-minute pane, not one for each
+    of the windows that share the pane.  Each trigger writes the pane counts it
+    changed; the latest ones are added up to windows when the result is read.
     Every view counts, however late.  ``lateness`` bounds the state instead:
-    Spark then forgets windows that far behind the largest event time.
+    Spark then forgets panes that far behind the largest event time.
     """
     store = store_for(spark, "sliding_item_counts_stream", root)
-    counts = (_window_counts(_item_views(spark, data_dir, glob, max_files), "item_id", lateness)
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "item_id", "view_count"))
+    counts = (_window_counts(_item_views(spark, data_dir, glob, max_files), "item_id", lateness, size=SLIDE)
+              .select(F.col("w.start").alias("pane_start"), "item_id", "view_count"))
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda df, batch_id: _write_updates(df, batch_id, store))
          .option("checkpointLocation", store.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return store.latest("counts", COUNT_SCHEMA, ["window_end", "item_id"])
+    panes = store.latest("panes", PANE_SCHEMA, ["pane_start", "item_id"])
+    return spread_panes(panes, ["item_id"], F.col("pane_start"), SIZE, SLIDE, "view_count")
 
 
 def _item_views(spark: SparkSession, data_dir: str, glob: str | None,
@@ -73,10 +73,10 @@ def _category_views(spark: SparkSession, data_dir: str, glob: str | None,
               .select("category_id", F.timestamp_seconds("ts_s").alias("ts")))
 
 
-def _window_counts(rows: DataFrame, key: str, lateness: str | None) -> DataFrame:
+def _window_counts(rows: DataFrame, key: str, lateness: str | None, size: str = SIZE) -> DataFrame:
     """Streaming view counts per sliding window and key, with a watermark if ``lateness`` is given."""
     rows = rows.withWatermark("ts", lateness) if lateness else rows
-    return (rows.groupBy(F.window("ts", SIZE, SLIDE).alias("w"), key)
+    return (rows.groupBy(F.window("ts", size, SLIDE).alias("w"), key)
                 .agg(F.count(F.lit(1)).alias("view_count")))
 
 

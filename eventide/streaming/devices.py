@@ -24,6 +24,8 @@ EXPIRY_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in
                               ("entity_id", "registered_seq", "last_seen_ms", "expired_at_ms")])
 LIVE_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in
                             ("entity_id", "registered_seq", "last_seen_ms")])
+LATE_SCHEMA = T.StructType([T.StructField("entity_id", T.LongType()), T.StructField("seq", T.LongType()),
+                            T.StructField("op", T.StringType()), T.StructField("ts_ms", T.LongType())])
 STATE_SCHEMA = T.StructType([T.StructField("entity_id", T.LongType()),
                              T.StructField("final_state", T.StringType()),
                              T.StructField("accepted", T.LongType()),
@@ -43,11 +45,16 @@ def heartbeat_step(df: DataFrame, batch_id: int, store: Store, timeout_ms: int =
     A live segment of an entity with events in the batch re-enters it as a
     register at its registered_seq with time last_seen, which is exactly the
     state the segment stands in.  Live segments of the other entities only
-    face the idle check, without passing through the segment scan.
+    face the idle check, without passing through the segment scan.  Events
+    later than the grace, whose entity may have been expired before they came,
+    are also written to the output ``late``.
     """
     live = store.read_state("live", before=batch_id)
     seen = store.read_state("as_of", before=batch_id)
-    events = df.select("entity_id", "seq", "op", "ts_ms")
+    events = df.select(*LATE_SCHEMA.fieldNames())
+    if seen is not None:
+        late = events.join(F.broadcast(seen), F.col("as_of") - F.col("ts_ms") > grace_ms)  # one row
+        store.write_output("late", late.select(*LATE_SCHEMA.fieldNames()), batch_id)
     untouched = None
     if live is not None:
         touched = events.select(F.col("entity_id").alias("_id")).distinct()
@@ -106,6 +113,14 @@ def heartbeat_expiry_stream(spark: SparkSession, data_dir: str, root: str | None
     return store.emitted("expired", EXPIRY_SCHEMA, flush=ended)
 
 
+def late_device_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events of the heartbeat run at ``root`` that came later than the grace.
+
+    An expiry emitted before such an event came may be wrong.
+    """
+    return store_for(spark, "heartbeat_expiry_stream", root).outputs("late", LATE_SCHEMA).drop("batch")
+
+
 def live_entities_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                          glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Entities still registered and not expired after the device log read so far.

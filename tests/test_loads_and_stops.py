@@ -14,6 +14,7 @@ from eventide.plans import behavior, feed, logs, ticks
 from eventide.session import fresh_dir
 from eventide.sources.warehouse import create_database, create_table
 from eventide.streaming import behavior as behavior_stream
+from eventide.streaming import devices as devices_stream
 from eventide.streaming import feed as feed_stream
 from eventide.streaming import ticks as ticks_stream
 from eventide.streaming import transactions as transactions_stream
@@ -96,6 +97,17 @@ def test_lineage_of_lists_and_long_literals(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def test_device_events_later_than_the_grace_are_reported(spark):
+    folder, root = fresh_dir(spark, "devices"), fresh_dir(spark, "run")
+    late_by = devices_stream.IDLE_GRACE_MS
+    for events in [[(1, 1, "register", 5_000_000)],
+                   [(2, 1, "ping", 5_000_000 - late_by), (3, 2, "register", 4_999_999 - late_by), (4, 1, "ping", None)]]:
+        (spark.createDataFrame(events, "seq long, entity_id long, op string, ts_ms long")
+         .write.mode("append").parquet(f"{folder}/device_log.parquet"))
+        devices_stream.heartbeat_expiry_stream(spark, folder, root=root, ended=False)
+    assert [r.seq for r in devices_stream.late_device_events(spark, root).collect()] == [3]
+
+
 def test_long_runs_of_separators_are_split_fast(spark):
     df = spark.createDataFrame([("é" * 20_000 + "a",), ("a" + "é" * 20_000,), (" a  b  ",)], "line string")
     began = time.time()
