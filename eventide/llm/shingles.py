@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
-# Bytes hashed at once; a longer text is cut at white space.
+# Bytes hashed at once; a word may span several chunks.
 CHUNK_BYTES = 1 << 19
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -41,36 +39,28 @@ def _powers(base: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
-def _chunks(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of at most a chunk that end with a text, or else before white space."""
-    at = 0
-    while at < len(data):
-        if (end := at + CHUNK_BYTES) < len(data):
-            k = np.searchsorted(ends, end, "right")
-            if k and ends[k - 1] > at:
-                end = int(ends[k - 1])
-            elif len(gaps := np.flatnonzero(_IS_SPACE[data[at + 1:end]])):
-                end = at + 1 + int(gaps[-1])
-        yield at, min(end, len(data))
-        at = end
-
-
-def _words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of every word.  A word longer than a chunk counts as several."""
-    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for a, b in _chunks(data, ends):
-        part = data[a:b]
+def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every word."""
+    totals, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for a in range(0, len(data), CHUNK_BYTES):
+        part = data[a:a + CHUNK_BYTES]
         space = _IS_SPACE[part]
         begins = ~space
         begins[1:] &= space[:-1]
-        own = starts[np.searchsorted(starts, a):np.searchsorted(starts, b)] - a
+        own = starts[np.searchsorted(starts, a):np.searchsorted(starts, a + len(part))] - a
         begins[own] = ~space[own]
         at = np.flatnonzero(begins)
+        if not len(at):
+            continue
+        total = np.add.reduceat(_VALUES[part] * _UP[:len(part)], at) * _DOWN[at]
+        if a and at[0] == 0 and not _IS_SPACE[data[a - 1]] and 0 not in own[:1]:
+            # The last word goes on here: its sum continues with the power for its length so far.
+            totals[-1][-1:] += total[:1] * np.uint64(pow(_BASE, a - int(places[-1][-1]), 1 << 64))
+            total, at = total[1:], at[1:]
         if len(at):
-            total = np.add.reduceat(_VALUES[part] * _UP[:len(part)], at)
-            hashes.append(mix(total * _DOWN[at]))
+            totals.append(total)
             places.append(at + a)
-    return np.concatenate(hashes), np.concatenate(places)
+    return mix(np.concatenate(totals)), np.concatenate(places)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +69,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    hashes, places = _words(data, offsets[:-1][np.diff(offsets) > 0], offsets[1:])
+    hashes, places = _words(data, offsets[:-1][np.diff(offsets) > 0])
     return hashes, np.searchsorted(places, offsets)
 
 

@@ -79,6 +79,20 @@ def test_similar_sets_share_an_entry(near):
         assert set(bands.entries(a)) & set(bands.entries(a[:-out] if size * 0.15 >= 1 else a[:-1])) or 100 * (len(a) - out) < 85 * len(a)
 
 
+def test_words_longer_than_a_chunk():
+    long = "Aé" + "xyz0" * (shingles.CHUNK_BYTES // 2)
+    total, power = 0, 1
+    for byte in long.lower().encode():
+        total, power = total + int(shingles._VALUES[byte]) * power, power * shingles._BASE % 2 ** 64
+    expected = shingles.mix(np.array([total % 2 ** 64], np.uint64))[0]
+    texts = [long, f" {long} b", "b", f"b {long}", long]
+    hashes, bounds = shingles.word_hashes(pa.array(texts))
+    assert bounds.tolist() == [0, 1, 3, 4, 6, 7]
+    assert (hashes[[0, 1, 5, 6]] == expected).all() and len(set(hashes[[2, 3, 4]].tolist())) == 1
+    # A text that ends where a chunk does isn't joined to the next one.
+    assert len(shingles.word_hashes(pa.array(["a" * shingles.CHUNK_BYTES, "b"]))[0]) == 2
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoders_equal_the_library(file):
     definition = pieces.tokenizer_file(file)
