@@ -223,24 +223,30 @@ def _verified(docs: DataFrame, sized: DataFrame, groups: DataFrame, words: int,
     """
     members = groups.select("node", F.col("root").alias("grp")).unionByName(
         groups.select(F.col("root").alias("node"), F.col("root").alias("grp")).distinct())
-    one = sized.groupBy("node").agg(F.min_by(F.struct("doc_id", "n_shingles"), F.col("doc_id")).alias("one"))
-    members = saved(members.join(one, "node").select("node", "grp", "one.*"), "candidates")
+    # One text stands for all with its set. Its hash finds it even without an id.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    one = sized.groupBy("node").agg(first.alias("one"), F.min("n_shingles").alias("n_shingles"))
+    members = saved(members.join(one, "node").select(
+        "node", "grp", "n_shingles", "one.doc_id", "one.text_hash"), "candidates")
     total = members.groupBy("grp").agg(F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     members = members.join(total, "grp").select(
-        "doc_id", "node", "grp", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+        "doc_id", "text_hash", "node", "grp", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            # Rows that repeat id and text bring in the same set.
+            new = [x not in seen and not seen.add(x) for x in batch.column("node").to_pylist()]
+            batch = batch.filter(pa.array(new, pa.bool_()))
             hashes, bounds = shingle_hashes(batch.column("text"), words)
             sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-            # A repeated id can bring in another text.
-            same = set_keys(hashes, bounds) == batch.column("node").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("node", "grp", "blocks", "block")), sets],
-                ["node", "grp", "blocks", "block", "hashes"]).filter(pa.array(same))
+                ["node", "grp", "blocks", "block", "hashes"])
 
-    sets = docs.join(broadcast_if_small(members, BROADCAST_IDS), docs["doc_id"].eqNullSafe(members["doc_id"])).select(
+    found = docs["doc_id"].eqNullSafe(members["doc_id"]) & (F.xxhash64(docs["text"]) == members["text_hash"])
+    sets = docs.join(broadcast_if_small(members, BROADCAST_IDS), found).select(
         "text", "node", "grp", "blocks", "block").mapInArrow(
         fetch, "node long, grp long, blocks int, block int, hashes binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -70,6 +70,16 @@ def test_similar_documents_equal_brute_force(docs, words, percent):
     assert kept.count() == len(groups) + sum(not (r.text or "").split() for r in rows)
 
 
+def test_near_copies_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = text.replace("w", "v")
+    rows = [(None, text), (None, f"{text} end"), (None, f"{text} end"), (None, other), (4, f"{other} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard.similar_documents(docs).collect()
+    assert len({r.root for r in got}) == 2 and sorted(r.component_id or 0 for r in got) == [0, 0, 0, 4, 4]
+    assert jaccard.one_of_each_group(docs).count() == 2
+
+
 @pytest.mark.parametrize("near", [0, 10 ** 9])
 def test_similar_sets_share_an_entry(near):
     bands, random_ = jaccard.Bands(85, {k: near for k in range(40)}), np.random.default_rng(1)
