@@ -25,8 +25,6 @@ _CLAUSES = "where|group|order|having|limit|union|intersect|except|select|lateral
 _COMMA_FROM = rf"\bfrom\b(?:(?!\b(?:{_CLAUSES})\b)[^,()])*+,"
 _INNERMOST = r"\([^()]*\)"
 _FUNC_FROM = r"\((?!\s*(?:select|with|from)\b)[^()]*\bfrom\b[^()]*\)"
-# Levels of parentheses that are looked into.
-_LEVELS = 8
 
 
 def clean_sql(sql: Column) -> Column:
@@ -34,13 +32,26 @@ def clean_sql(sql: Column) -> Column:
     return F.regexp_replace(F.lower(sql), _BLANKS, " ")
 
 
+def _depth(clean: Column) -> Column:
+    """How deep the parentheses of a statement are nested."""
+    def step(at: Column, mark: Column) -> Column:
+        now = F.when(mark == "(", at["now"] + 1).otherwise(F.greatest(at["now"] - 1, F.lit(0)))
+        return F.struct(now.alias("now"), F.greatest(at["most"], now).alias("most"))
+
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    return F.aggregate(F.regexp_extract_all(clean, F.lit("([()])"), 1), start, step, lambda at: at["most"])
+
+
 def is_unsupported(clean: Column) -> Column:
     """Parentheses are taken away from the inside, so each level is plain text when it is tested."""
-    found = clean.contains("`")
-    for _ in range(_LEVELS):
-        found |= clean.rlike(_COMMA_FROM) | clean.rlike(_FUNC_FROM)
-        clean = F.regexp_replace(clean, _INNERMOST, " q ")
-    return found | clean.rlike(_COMMA_FROM)
+    def step(at: Column, _: Column) -> Column:
+        text = at["text"]
+        return F.struct(F.regexp_replace(text, _INNERMOST, " q ").alias("text"),
+                        (at["found"] | text.rlike(_COMMA_FROM) | text.rlike(_FUNC_FROM)).alias("found"))
+
+    start = F.struct(clean.alias("text"), clean.contains("`").alias("found"))
+    levels = F.array_repeat(F.lit(0), _depth(clean))
+    return F.aggregate(levels, start, step, lambda at: at["found"] | at["text"].rlike(_COMMA_FROM))
 
 
 def table_lineage(log: DataFrame, id_col: str = "query_id", sql_col: str = "sql") -> DataFrame:

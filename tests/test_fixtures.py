@@ -278,6 +278,18 @@ def test_lineage_fixture(spark):
     assert usage["t"] == (1, 1) and usage["x"] == (1, 0)
 
 
+def test_lineage_of_deeply_nested_statements(spark):
+    # Made-up statements with a derived table nested 30 levels deep.
+    deep = "(SELECT * FROM " * 30 + "a" + ")" * 30
+    stmts = [(1, f"SELECT * FROM {deep}"), (2, f"SELECT * FROM {deep} q, t"),
+             (3, f"SELECT * FROM {deep.replace('FROM a', 'FROM a WHERE extract(day FROM ts) = 1')}"),
+             (4, f"SELECT f(extract(day FROM {deep})) FROM b"), (5, ") SELECT (1 FROM c")]
+    df = spark.createDataFrame(stmts, "query_id long, sql string")
+    got = sorted((r.query_id, r.direction, r.table_name) for r in table_lineage(df).collect())
+    assert got == [(1, "input", "a"), (2, "unsupported", None), (3, "unsupported", None),
+                   (4, "unsupported", None), (5, "input", "c")]
+
+
 def test_utc_text_ignores_session_zone(spark):
     from eventide.functions.times import epoch_ms_to_utc_text
     # 2026-03-08 02:04:59.999 UTC: a wall clock that does not exist in New York that night.
