@@ -24,7 +24,8 @@ from eventide.llm.storage import saved
 from eventide.operators.joins import broadcast_if_small
 from eventide.session import fresh_dir
 
-# ``payload_bytes`` and ``payload_digest`` (upper-case base32 SHA-1) are those of the full payload, for revisits too.
+# ``payload_bytes`` and ``payload_digest`` (upper-case base32 SHA-1) are those of the payload that was read.
+# Revisits have those that their headers state, and so have all records if payloads aren't read.
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
           "payload_bytes long, payload_digest string, payload binary")
 _FIELDS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_uri": "warc-target-uri",
@@ -45,9 +46,13 @@ def _member(record: bytes) -> bytes:
             + body + struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF))
 
 
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
 def _record(row: dict) -> bytes:
     payload = row["payload"] or b""
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    digest = _digest(payload)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = row["record_type"] == "revisit"
     block = http if revisit else http + payload
@@ -174,16 +179,18 @@ class WarcReader(DataSourceReader):
     """Plans a partition per archive.
 
     Headers are parsed first.  Records that the pushed filters exclude are
-    skipped, and payloads are inflated only if the option ``payload`` is true.
+    skipped, and payloads are inflated unless the option ``payload`` is false.
     """
 
-    def __init__(self, path: str, payload: bool):
+    def __init__(self, path: str, payload: str):
         self.path, self.payload, self.wanted = path, payload, {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
             name = f.attribute[0] if len(getattr(f, "attribute", ())) == 1 else None
-            if name in _FIELDS and isinstance(f, (EqualTo, In)):
+            if name == "payload_digest" and self.payload != "false":
+                yield f  # known only once the payload is read
+            elif name in _FIELDS and isinstance(f, (EqualTo, In)):
                 values = {f.value} if isinstance(f, EqualTo) else set(f.value)
                 self.wanted[name] = self.wanted.get(name, values) & values
             elif not (name in _FIELDS and isinstance(f, IsNotNull) and name == "record_type"):
@@ -216,9 +223,12 @@ class WarcReader(DataSourceReader):
                         at = record.until(b"\r\n\r\n", body)
                         length = int(_headers(record.held[body:at]).get("content-length", size - at))
                     payload = None
-                    if self.payload and row["record_type"] != "revisit":
+                    if self.payload != "false" and row["record_type"] != "revisit":
                         record.upto(size)
                         payload = record.held[at:size]
+                        length, row["payload_digest"] = len(payload), _digest(payload)
+                        if self.payload == "measured":
+                            payload = None
                     yield (*(row[k] for k in ("record_id", "record_type", "target_uri", "refers_to")),
                            length, row["payload_digest"], payload)
                 record.skip(size + 4)
@@ -227,7 +237,8 @@ class WarcReader(DataSourceReader):
 class WarcSource(DataSource):
     """``format("warc")``: ``load`` and ``save`` take a folder that all executors share.
 
-    Option ``payload`` (default true): false leaves payloads out, undecoded.
+    Option ``payload`` (default true): false leaves payloads out, undecoded;
+    measured reads them for their length and digest, but leaves them out too.
     """
 
     @classmethod
@@ -238,7 +249,10 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() == "true")
+        payload = self.options.get("payload", "true").lower()
+        if payload not in ("true", "false", "measured"):
+            raise ValueError(f"payload is true, false or measured, not {payload}")
+        return WarcReader(self.options["path"], payload)
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -281,6 +295,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "warc")
     write_pages(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"), path)
     number = lambda c: F.expr(f"try_cast(substring({c}, 10) as bigint)")
-    return spark.read.format("warc").option("payload", "false").load(path).select(
+    return spark.read.format("warc").option("payload", "measured").load(path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"))

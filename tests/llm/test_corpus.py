@@ -163,6 +163,20 @@ def test_archives_round_trip(spark):
     assert sorted(bytes(r.payload).decode() for r in read.where("record_type = 'response'").collect()) == ["", "same", "é"]
 
 
+def test_archives_tell_what_was_read(spark, tmp_path, monkeypatch):
+    # The stored payload is damaged and cut on purpose; its headers still describe "whole page".
+    record = warc._record({"record_type": "response", "record_id": "urn:page:1", "target_uri": "u", "payload": b"whole page"})
+    (tmp_path / "a.warc.gz").write_bytes(warc._member(record.replace(b"whole page\r\n\r\n", b"wh0le")))
+    warc.register(spark)
+    monkeypatch.setattr(warc, "fresh_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(warc, "write_pages", lambda *_: None)
+    spark.createDataFrame([(1, "u", "whole page")], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    row = warc.archived_pages(spark, str(tmp_path)).first()
+    assert (row.payload_bytes, row.payload_digest) == (5, warc._digest(b"wh0le"))
+    read = spark.read.format("warc").load(str(tmp_path))
+    assert read.where(F.col("payload_digest") == warc._digest(b"wh0le")).count() == 1
+
+
 def test_neighbours_of_all_cells_equal_brute_force(spark):
     points = np.random.default_rng(2).normal(size=(300, 8))
     points[7] = points[9] = points[0]
