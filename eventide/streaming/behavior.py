@@ -7,6 +7,7 @@ minus the allowed lateness) passes their end; rows that late still count.
 
 from __future__ import annotations
 
+import threading
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +99,17 @@ def _ranked_windows(spark: SparkSession, name: str, rows: DataFrame, key: str, r
     the last committed batch).
     """
     store = store_for(spark, name, root)
+    # Spark keeps only the latest progress reports, so each batch notes that of the one before.
+    dropped: dict[int, int] = {}
+    started = threading.Event()
+
+    def note_dropped() -> None:
+        if p := q.lastProgress:
+            dropped[p.batchId] = max(dropped.get(p.batchId, 0), sum(o.numRowsDroppedByWatermark for o in p.stateOperators))
 
     def rank_closed(df: DataFrame, batch_id: int) -> None:
+        started.wait()
+        note_dropped()
         counts = df.select(F.col("w.end").alias("window_end"), key, "view_count")
         store.write_output("ranked", _rank(counts, key, rank_name), batch_id)
 
@@ -107,10 +117,11 @@ def _ranked_windows(spark: SparkSession, name: str, rows: DataFrame, key: str, r
          .foreachBatch(rank_closed)
          .option("checkpointLocation", store.checkpoint)
          .trigger(availableNow=True).start())
+    started.set()
     q.awaitTermination()
-    dropped = sum(o.numRowsDroppedByWatermark for p in q.recentProgress for o in p.stateOperators)
-    if dropped:
-        warnings.warn(f"{name}: {dropped} counts came later than {lateness} and were left out", stacklevel=3)
+    note_dropped()
+    if late := sum(dropped.values()):
+        warnings.warn(f"{name}: {late} counts came later than {lateness} and were left out", stacklevel=3)
     if ended and store.last_batch() is not None:
         state = spark.read.format("statestore").load(store.checkpoint).select("key.*", "value.*")
         # The state key is (window, key) under Spark's own names; the value is the count.

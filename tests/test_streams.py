@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans import behavior, devices, feed, logs, ticks, timed, transactions
+from eventide.sources.tables import SCHEMAS
 from eventide.streaming import behavior as behavior_stream
 from eventide.streaming import devices as devices_stream
 from eventide.streaming import feed as feed_stream
@@ -148,3 +149,21 @@ def test_a_run_keeps_only_its_two_newest_state_versions(spark, sf001):
     assert_same(spark_rows(got), spark_rows(feed.replace_by_rules(spark, sf001)))
     state = os.path.join(root.replace("file:", ""), "state", "rules")
     assert sorted(os.listdir(state)) == ["v=3", "v=4"]
+
+
+def test_late_views_of_early_batches_are_reported(spark):
+    folder = tempfile.mkdtemp(prefix="stream-in-", dir="/tmp")
+    day = 86_400
+    # Made-up views: that of the third file comes ten days late.
+    for i, ts in enumerate([20 * day, 20 * day + 60, 10 * day, 20 * day + 120]):
+        path = os.path.join(folder, f"behavior_log-{i}.parquet")
+        row = spark.createDataFrame([(1, 2, 3, behavior.VIEW, ts)], SCHEMAS["behavior_log"])
+        pq.write_table(row.toArrow(), path)
+        os.utime(path, (_MTIME + i, _MTIME + i))
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    try:
+        with pytest.warns(UserWarning, match="came later than 3 days"):
+            behavior_stream.hot_items_stream(spark, folder, glob="behavior_log-*.parquet", max_files=1)
+    finally:
+        spark.conf.unset(kept)
