@@ -34,13 +34,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds about ``SLICE_BYTES`` of text."""
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``limit`` bytes of text."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(size):
         before = size[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+        end = max(at + 1, int(np.searchsorted(size, before + limit, "right")))
         yield batch.slice(at, end - at)
         at = end
 
