@@ -34,6 +34,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+_BYTES = np.arange(256, dtype=np.uint8)
+_LETTER = (_BYTES | 32 >= 97) & (_BYTES | 32 <= 122)
+_MARK = np.isin(_BYTES, list(b".,;:!?|"))
+# A-Z in small letters, and white space as spaces.
+_PLAIN = np.where(_LETTER, _BYTES | 32, np.where((_BYTES >= 9) & (_BYTES <= 13), 32, _BYTES)).astype(np.uint8)
+
+
+def plain_words(texts: pa.Array) -> pa.Array:
+    """Texts with fewer distinct pieces but the same ids, for tokenizers that ignore case and white space.
+
+    A-Z is lower-cased, white space becomes spaces, and a space goes between a
+    letter and a punctuation mark.  A letter before a byte outside of ASCII is
+    left alone, as both may form one character.
+    """
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    out = _PLAIN[data]
+    out[:-1] = np.where(data[1:] < 128, out[:-1], data[:-1])
+    apart = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+    offsets = offsets + np.searchsorted(apart, offsets)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [
+        None, pa.py_buffer(offsets), pa.py_buffer(np.insert(out, apart, 32))])
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``limit`` bytes of text."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -52,12 +78,13 @@ class PieceEncoder:
     may start with the space before a word; otherwise white space is dropped.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], spaced: bool):
-        self.encode, self.spaced = encode, spaced
+    def __init__(self, encode: Callable[[list[str]], list], spaced: bool, special: list[str] | None = None):
+        """With ``special``, case and white space don't matter outside of these tokens."""
+        self.encode, self.spaced, self.special = encode, spaced, special
         self._clear()
 
     def _clear(self) -> None:
-        self.known, self.pool = pa.array([], pa.string()), np.zeros(0, np.uint32)
+        self.known, self.pool = pa.array([], pa.large_string()), np.zeros(0, np.uint32)
         self.starts, self.lengths, self.odd = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
 
     def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,20 +94,20 @@ class PieceEncoder:
 
     def _slots(self, pieces: pa.Array) -> np.ndarray:
         """Place of each piece among the known ones, to which new ones are added."""
-        found = pc.index_in(pieces, value_set=self.known)
+        coded = pieces.dictionary_encode()
+        found = pc.index_in(coded.dictionary, value_set=self.known)
         slots = found.fill_null(0).to_numpy().copy()
         if found.null_count:
-            new = found.is_null()
-            coded = pieces.filter(new).dictionary_encode()
-            slots[new.to_numpy(zero_copy_only=False)] = coded.indices.to_numpy() + len(self.known)
-            words = coded.dictionary.to_pylist()
+            new = coded.dictionary.filter(found.is_null())
+            slots[found.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(new)) + len(self.known)
+            words = new.to_pylist()
             ids, lengths = self._ids([" " + x for x in words] if self.spaced else words)
-            self.known = pa.concat_arrays([self.known, coded.dictionary])
+            self.known = pa.concat_arrays([self.known, new])
             self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
             self.lengths = np.append(self.lengths, lengths)
             self.odd = np.append(self.odd, np.fromiter((x[:1] in WHITE_SPACE for x in words), bool, len(words)))
             self.pool = np.append(self.pool, ids)
-        return slots
+        return slots[coded.indices.to_numpy()]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and their bounds.  A null text is empty."""
@@ -89,8 +116,11 @@ class PieceEncoder:
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         texts = texts.fill_null("")
+        if self.special is not None and not any(
+                pc.any(pc.match_substring(texts, x, ignore_case=True)).as_py() for x in self.special):
+            texts = plain_words(texts)
         parts = pc.split_pattern(texts, " ")
-        pieces, offsets = parts.flatten(), parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        pieces, offsets = parts.flatten().cast(pa.large_string()), parts.offsets.to_numpy() - parts.offsets[0].as_py()
         slots = self._slots(pieces)
         starts, lengths, pool = self.starts[slots], self.lengths[slots], self.pool
         if self.spaced:
@@ -120,9 +150,12 @@ def library_encoder(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    pre = json.loads(definition)["pre_tokenizer"]
+    parsed = json.loads(definition)
+    pre = parsed["pre_tokenizer"]
 
     def encode(pieces: list[str]) -> list[list[int]]:
         return [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceEncoder(encode, spaced=pre["type"] == "ByteLevel" and pre["use_regex"])
+    spaced = pre["type"] == "ByteLevel" and pre["use_regex"]
+    plain = not spaced and {"type": "Lowercase"} in (parsed["normalizer"] or {}).get("normalizers", [])
+    return PieceEncoder(encode, spaced, [x["content"] for x in parsed["added_tokens"]] if plain else None)

@@ -27,13 +27,21 @@ from eventide.session import fresh_dir
 BLOCK = ("shard int, block int, n_ids long, doc_ids array<long>, sizes array<long>, "
          "ids binary, control binary, data binary")
 
+# Smaller ids are counted in a table, which takes no sorting.
+VOCABULARY = 1 << 22
+
 # For each control byte, which of the 4 x 4 bytes of four ids are stored.
 _STORED = np.array([[k < (c >> 2 * i & 3) + 1 for i in range(4) for k in range(4)] for c in range(256)])
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Ids by rank, control bytes and data bytes of a sequence of 32-bit ids."""
-    values, place, count = np.unique(ids, return_inverse=True, return_counts=True)
+    if ids.max(initial=0) < VOCABULARY:
+        table = np.bincount(ids)
+        values = np.flatnonzero(table)
+        count, place = table[values], (np.cumsum(table > 0) - 1)[ids]
+    else:
+        values, place, count = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-count, kind="stable")
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order))
