@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 def parse_int64(text: Column) -> Column:
     """A decimal 64-bit integer with an optional minus sign, else null."""
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike("^-?[0-9]+\\z"), text.try_cast("bigint"))
 
 
 def parse_int32(text: Column) -> Column:
     """A decimal 32-bit integer with an optional minus sign, else null."""
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike("^-?[0-9]+\\z"), text.try_cast("int"))
 
 
 def parse_signed_int32(text: Column) -> Column:
     """A decimal 32-bit integer with an optional '+' or '-' sign, else null."""
-    return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike("^[+-]?[0-9]+\\z"), text.try_cast("int"))

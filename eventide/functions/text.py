@@ -18,7 +18,7 @@ NON_WORD = "[^A-Za-z0-9_]"
 def _java_split(text: Column, separator: str, sep_regex: str) -> Column:
     """``separator`` is the class of separating characters, ``sep_regex`` one separation."""
     # Tried only where a run begins, and without backtracking, so the time follows the length.
-    stripped = F.regexp_replace(text, f"(?<!{separator}){separator}++$", "")
+    stripped = F.regexp_replace(text, f"(?<!{separator}){separator}++\\z", "")
     return (F.when(text == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
              .otherwise(F.split(stripped, sep_regex, -1)))

@@ -10,9 +10,11 @@ function call such as extract(day FROM ts)) are reported as 'unsupported'.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import written
+
 # Comments ('--' to end of line, '/* */') and single-quoted literals, matched
 # left to right so a quote inside a comment (or the reverse) is handled.
 _BLANKS = r"(?s)--[^\n]*|/\*.*?(\*/|$)|'[^']*('|$)"
@@ -81,3 +83,40 @@ def table_usage(lineage: DataFrame, id_col: str = "query_id") -> DataFrame:
     return edges.groupBy("table_name").agg(
         F.count_distinct(F.when(F.col("direction") == "input", F.col(id_col))).alias("readers"),
         F.count_distinct(F.when(F.col("direction") == "output", F.col(id_col))).alias("writers"))
+
+
+def first_arrivals(lineage: DataFrame, log: DataFrame) -> DataFrame:
+    """Where wrong data in each table would have been carried, and by which statement first.
+
+    ``lineage`` is the result of :func:`table_lineage` and ``log(query_id,
+    submitted_at)`` orders the statements.  Returns ``(source_table,
+    target_table, query_id, submitted_at)``.
+
+    Each round carries the arrivals that the last one found or made earlier over
+    the next copy from there to any other table.  That copy is found by a window
+    over arrivals and copies in the order of time, not by pairing them all.
+    """
+    at = F.struct("submitted_at", "query_id")
+    ends = lineage.join(log.select("query_id", at.alias("at")), "query_id").select("direction", "table_name", "query_id", "at")
+    reads, writes = (ends.where(F.col("direction") == way).select("query_id", "at", F.col("table_name").alias(name))
+                     for way, name in (("input", "from"), ("output", "to")))
+    copies = written(reads.join(writes.drop("at"), "query_id").select("from", "to", "at"), "copies")
+    routes = copies.select("from", "to").distinct()
+    # The source itself is affected before the first statement.
+    new = reads.select(F.col("from").alias("source"), F.col("from").alias("table"), F.lit(None).cast(copies.schema["at"].dataType).alias("at")).distinct()
+    known = new
+    # From the latest to the earliest: the last copy passed is the next one in time, and never of the same statement.
+    later = Window.partitionBy("from", "to").orderBy(F.desc("at"), F.col("source").isNull()).rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        waiting = new.join(routes, F.col("table") == F.col("from")).select("from", "to", "at", "source")
+        line = waiting.unionByName(copies.withColumn("source", F.lit(None).cast("string")))
+        next_copy = F.last(F.when(F.col("source").isNull(), F.col("at")), ignorenulls=True).over(later)
+        reached = line.withColumn("next", next_copy).where("source is not null and next is not null and to <> source")
+        reached = reached.groupBy("source", F.col("to").alias("table")).agg(F.min("next").alias("at"))
+        before = known.select("source", "table", F.col("at").alias("old"))
+        new = written(reached.join(before, ["source", "table"], "left").where("old is null or at < old").drop("old"), "arrivals")
+        if new.isEmpty():
+            break
+        known = written(known.unionByName(new).groupBy("source", "table").agg(F.min("at").alias("at")), "known")
+    return known.where("at is not null").select(
+        F.col("source").alias("source_table"), F.col("table").alias("target_table"), "at.query_id", "at.submitted_at")

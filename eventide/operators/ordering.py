@@ -111,7 +111,7 @@ def ordered_scan(df: DataFrame, order: str, scans: Sequence[Scan],
                  keys: Sequence[str] = (), tiebreak: Sequence[str] = (),
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  max_buckets: int = DEFAULT_MAX_BUCKETS,
-                 carry: DataFrame | None = None) -> DataFrame:
+                 carry: DataFrame | None = None, bucket: Column | None = None) -> DataFrame:
     """Add one column per ``Scan``: the aggregate over earlier rows of the same key.
 
     Rows are ordered by ``order`` then ``tiebreak``; ``order`` must be numeric.
@@ -121,13 +121,16 @@ def ordered_scan(df: DataFrame, order: str, scans: Sequence[Scan],
     ``carry`` continues a scan over input that came before ``df`` (such as
     earlier micro-batches): one row per key with a column per scan name
     holding the aggregate of all that earlier input.
+
+    ``bucket`` is a range number that grows with ``order``, such as the hour of
+    a time.  It spares the passes that count the rows and find their quantiles.
     """
     if carry is not None:
         return _with_carry(ordered_scan(df, order, scans, keys, tiebreak, rows_per_bucket,
-                                        max_buckets), scans, list(keys), carry)
+                                        max_buckets, bucket=bucket), scans, list(keys), carry)
     keys = list(keys)
-    splits = bucket_splits(df, order, rows_per_bucket, max_buckets)
-    rows = with_buckets(df, order, splits)
+    splits = bucket_splits(df, order, rows_per_bucket, max_buckets) if bucket is None else []
+    rows = with_buckets(df, order, splits) if bucket is None else df.withColumn(BUCKET, bucket)
     vcols = {s.name: f"_scan_v_{i}" for i, s in enumerate(scans)}
     rows = rows.select("*", *[_col(s.value).alias(vcols[s.name]) for s in scans])
 

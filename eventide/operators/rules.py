@@ -24,7 +24,7 @@ def parse_rule(piece: Column) -> tuple[Column, Column]:
 
     Trailing empty fields are dropped first, so 'a,' is not a rule.
     """
-    fields = F.split(F.regexp_replace(piece, ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(piece, ",+\\z", ""), ",", -1)
     ok = piece.contains(",") & (F.size(fields) >= 2)
     return F.when(ok, F.get(fields, 0)), F.when(ok, F.get(fields, 1))
 

@@ -16,3 +16,9 @@ def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, how many statements read it and how many write it."""
     return lineage_ops.table_usage(table_lineage(spark, data_dir))
+
+
+def table_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other tables wrong data in each table would have reached, and when it first arrived there."""
+    log = read_table(spark, data_dir, "query_log")
+    return lineage_ops.first_arrivals(lineage_ops.table_lineage(log), log)

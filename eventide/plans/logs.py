@@ -8,8 +8,6 @@ only when it is exactly one JSON array whose elements are all objects.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -18,7 +16,7 @@ from eventide.functions.payload import (all_objects, element_sources, json_array
                                         payload_suffix)
 from eventide.session import fresh_dir
 from eventide.sources.tables import read_table
-from eventide.sources.warehouse import create_database, create_table, overwrite_partitions
+from eventide.sources.warehouse import create_table, fresh_database, overwrite_partitions
 
 DAY = "2026-03-05"
 
@@ -88,10 +86,10 @@ def app_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_counts(log_items(spark, data_dir))
 
 
-def usage_counts(items: DataFrame) -> DataFrame:
-    """Items and distinct log lines per (app_name, mode) of flattened items."""
-    per_line = items.groupBy("app_name", "mode", "log_id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_line.groupBy("app_name", "mode").agg(
+def usage_counts(items: DataFrame, *keys: str) -> DataFrame:
+    """Items and distinct log lines per (app_name, mode), and per ``keys`` if given, of flattened items."""
+    per_line = items.groupBy(*keys, "app_name", "mode", "log_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_line.groupBy(*keys, "app_name", "mode").agg(
         F.sum("_n").cast("bigint").alias("items"), F.count(F.lit(1)).alias("lines"))
 
 
@@ -122,9 +120,7 @@ def log_text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_table(spark: SparkSession, prefix: str, columns: str, partitioned_by: str) -> str:
-    db = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    create_database(spark, db, fresh_dir(spark, db))
-    table = f"{db}.{prefix}"
+    table = f"{fresh_database(spark, prefix)}.{prefix}"
     create_table(spark, table, columns, partitioned_by)
     return table
 
@@ -156,6 +152,39 @@ def ods_log_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select("log_id", "elem_pos", "app_name", "mode", "dt")
 
 
+# --- a log warehouse, and days that arrive again --------------------------------
+
+class LogWarehouse:
+    """A raw table and an item table, both partitioned by day.  Items are always built from stored raw lines."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark, self.raw, self.items = spark, f"{database}.raw_lines", f"{database}.items"
+        create_table(spark, self.raw, "log_id BIGINT, log STRING, dt STRING", "dt")
+        create_table(spark, self.items, "log_id BIGINT, elem_pos INT, app_name STRING, mode STRING, dt STRING", "dt")
+
+    def load(self, lines: DataFrame) -> None:
+        """Replace the days present in ``lines(log_id, line, dt)`` in both tables; other days stay as they are."""
+        days = [r.dt for r in lines.select("dt").distinct().collect()]
+        overwrite_partitions(lines.select("log_id", F.col("line").alias("log"), "dt"), self.raw, days)
+        stored = self.spark.table(self.raw).where(F.col("dt").isin(days)).withColumnRenamed("log", "line")
+        items = flatten_items(stored, extra=("dt",)).select("log_id", "elem_pos", "app_name", "mode", "dt")
+        overwrite_partitions(items, self.items, days)
+
+
+def without_repeats(lines: DataFrame) -> DataFrame:
+    """Of the lines with the same day and text, the one with the smallest ``log_id``."""
+    return lines.groupBy("dt", "line").agg(F.min("log_id").alias("log_id"))
+
+
+def log_warehouse_reload(spark: SparkSession, data_dir: str, days: tuple[str, ...] = ("2026-03-07", "2026-03-08")) -> DataFrame:
+    """Items per day, app and mode after the whole log was loaded and ``days`` came again without repeated lines."""
+    lines = app_logs(spark, data_dir).select("log_id", "line", "dt")
+    warehouse = LogWarehouse(spark, fresh_database(spark, "log_warehouse"))
+    warehouse.load(lines)
+    warehouse.load(without_repeats(lines.where(F.col("dt").isin(*days))))
+    return usage_counts(spark.table(warehouse.items), "dt").select("dt", "app_name", "mode", "items", "lines")
+
+
 # --- reference SQL (DuckDB, tables registered as views) --------------------
 
 _PAYLOAD = """
@@ -210,3 +239,11 @@ LOG_EPOCH_MILLIS_SQL = ("SELECT log_id, epoch_us(logged_at) // 1000 AS logged_ms
                         "WHERE dt = '2026-03-05'")
 LOG_TEXT_ROUNDTRIP_SQL = "SELECT line AS value FROM app_logs"
 ODS_LOG_PARTITIONED_LOAD_SQL = "SELECT line AS log, dt FROM app_logs"
+
+LOG_WAREHOUSE_RELOAD_SQL = """
+WITH i AS (""" + ODS_LOG_ITEMS_LOAD_SQL + """),
+kept AS (SELECT min(log_id) AS log_id FROM app_logs WHERE dt IN ('2026-03-07', '2026-03-08') GROUP BY dt, line)
+SELECT dt, app_name, mode, count(*) AS items, count(DISTINCT log_id) AS lines FROM i
+WHERE dt NOT IN ('2026-03-07', '2026-03-08') OR log_id IN (SELECT log_id FROM kept)
+GROUP BY dt, app_name, mode
+"""

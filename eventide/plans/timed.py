@@ -28,7 +28,7 @@ def parse_timed_records(lines: DataFrame) -> DataFrame:
     the third are ignored.  A line is valid with an integer index and a strict
     'yyyy-MM-dd HH:mm:ss' time; the name is kept exactly as written.
     """
-    fields = F.split(F.regexp_replace(F.col("line"), ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(F.col("line"), ",+\\z", ""), ",", -1)
     idx = parse_int32(F.get(fields, 0))
     event_ms = parse_utc_seconds_text(F.get(fields, 2))
     valid = (F.size(fields) >= 3) & idx.isNotNull() & event_ms.isNotNull()

@@ -12,20 +12,13 @@ from eventide.functions.payload import format_record
 from eventide.operators.joins import array_only_in, broadcast_if_small, membership_diff
 from eventide.session import fresh_dir
 from eventide.sources.tables import read_table
-from eventide.sources.warehouse import (append_by_name, append_by_position, create_database,
-                                        create_table)
+from eventide.sources.warehouse import append_by_name, append_by_position, create_table, fresh_database
 
 KV_SEPARATOR = "\u0001"
 KV_COLUMNS = "key INT, value STRING"
 STUDENT_COLUMNS = "student_id BIGINT, student_name STRING"
 
 
-def _fresh_database(spark: SparkSession, prefix: str) -> str:
-    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    create_database(spark, name, fresh_dir(spark, name))
-    return name
-
-
 # --- key/value text --------------------------------------------------------
 
 def parse_kv(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -58,12 +51,26 @@ def kv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kv_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a key/value database and table if absent, append the lines, read back."""
-    db = _fresh_database(spark, "kv")
+    db = fresh_database(spark, "kv")
     table = f"{db}.kv_records"
     load_kv_lines(spark, read_table(spark, data_dir, "kv_lines"), table)
     return spark.table(table)
 
 
+def kv_files_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write two text files, append one after the other to the same key/value table, and read it back.
+
+    The first holds the key/value lines, the second the inline records.  Both files stay.
+    """
+    table = f"{fresh_database(spark, 'kv_files')}.kv_records"
+    inline = inline_records(spark).select(F.concat_ws(KV_SEPARATOR, "record_key", "record_value").alias("line"))
+    for name, lines in (("kv-first", read_table(spark, data_dir, "kv_lines")), ("kv-second", inline)):
+        path = fresh_dir(spark, name)
+        lines.select("line").write.text(path)
+        load_kv_file(spark, path, table)
+    return spark.table(table)
+
+
 def kv_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of key/value rows, malformed and repeated lines included."""
     return kv_records(spark, data_dir).agg(F.count(F.lit(1)).alias("n"))
@@ -103,7 +110,7 @@ def kv_join_inline_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def students_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a typed student table if absent, append by name, query through SQL."""
-    db = _fresh_database(spark, "school")
+    db = fresh_database(spark, "school")
     table = f"{db}.students"
     create_table(spark, table, STUDENT_COLUMNS)
     students = read_table(spark, data_dir, "students")
@@ -113,6 +120,22 @@ def students_table_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT student_id, student_name FROM {view}")
 
 
+def append_missing_students(students: DataFrame, table: str) -> None:
+    """Append a row without a name for each ``student_id`` that the table doesn't hold yet; null ids are left out."""
+    held = students.sparkSession.table(table).select("student_id")
+    new = students.where("student_id is not null").select("student_id").distinct().join(held, "student_id", "left_anti")
+    append_by_name(new.withColumn("student_name", F.lit(None).cast("string")), table)
+
+
+def student_roster_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the students, append exam takers who are missing among them, and read the table back."""
+    table = f"{fresh_database(spark, 'roster')}.students"
+    create_table(spark, table, STUDENT_COLUMNS)
+    append_by_name(read_table(spark, data_dir, "students"), table)
+    append_missing_students(read_table(spark, data_dir, "examinations"), table)
+    return spark.table(table)
+
+
 def json_people_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write students as JSON lines (null names omitted), read back under a schema."""
     path = fresh_dir(spark, "people-json")
@@ -224,6 +247,13 @@ _KV_PARSED = """
 """
 
 KV_TABLE_LOAD_SQL = "SELECT key, value FROM (" + _KV_PARSED + ")"
+# Line breaks inside a line begin a new one when the lines are stored as text.
+KV_FILES_APPEND_SQL = """
+WITH kv_lines AS (
+  SELECT unnest(string_split(regexp_replace(line, '\\r\\n|\\r', chr(10), 'g'), chr(10))) AS line FROM main.kv_lines)
+SELECT key, value FROM (""" + _KV_PARSED + """)
+UNION ALL SELECT CAST(i AS INTEGER), 'val_' || i FROM range(1, 100) r(i)
+"""
 KV_COUNT_SQL = "SELECT count(*) AS n FROM kv_lines"
 KV_SMALL_KEYS_SORTED_SQL = "SELECT key, value FROM (" + _KV_PARSED + ") WHERE key < 10"
 KV_FORMATTED_SQL = ("SELECT 'Key: ' || coalesce(CAST(key AS VARCHAR), 'null') || ', Value: ' || "
@@ -234,6 +264,12 @@ FROM (""" + _KV_PARSED + """) k JOIN range(1, 100) r(i) ON k.key = r.i
 """
 
 STUDENTS_TABLE_INSERT_SQL = "SELECT student_id, student_name FROM students"
+STUDENT_ROSTER_APPEND_SQL = """
+SELECT student_id, student_name FROM students
+UNION ALL
+SELECT DISTINCT student_id, NULL FROM examinations
+WHERE student_id IS NOT NULL AND student_id NOT IN (SELECT student_id FROM students)
+"""
 JSON_PEOPLE_LOAD_SQL = "SELECT student_id, student_name FROM students"
 
 STUDENTS_SUBJECTS_CROSS_SQL = """

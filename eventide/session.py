@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,3 +36,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Jobs report instants in UTC; set the session zone accordingly."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so that later steps don't compute it again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

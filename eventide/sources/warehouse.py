@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Files that a load writes for each partition, at most.
-FILES_PER_PARTITION = 4
+from eventide.session import fresh_dir
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -32,15 +34,34 @@ def append_by_position(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=False)
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+def overwrite_partitions(df: DataFrame, table: str, loaded: Iterable[str] = ()) -> None:
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    ``loaded`` names the values of the (only) partition column that the load
+    covers.  Those that ``df`` has no rows for are left empty, so that nothing
+    of an earlier load stays behind.
+    """
     spark = df.sparkSession
-    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
-    spread = F.pmod(F.xxhash64(*[c for c in df.columns if c not in parts]), F.lit(FILES_PER_PARTITION))
+    columns = spark.catalog.listColumns(table)
+    parts = [c.name for c in columns if c.isPartition]
+    present = Observation()
     mode = "spark.sql.sources.partitionOverwriteMode"  # inserts take it from the session alone
     before = spark.conf.get(mode)
     spark.conf.set(mode, "dynamic")
     try:
-        df.repartition(*parts, spread).write.insertInto(table, overwrite=True)
+        # Rebalancing cuts large partitions into files of a fair size and lets small ones share a task.
+        df.observe(present, F.collect_set(parts[0]).alias("values")).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(mode, before)
+    # An empty plan reports nothing.
+    filled = present.get["values"] if loaded and not df.isEmpty() else []
+    nothing = ", ".join(f"CAST(NULL AS {c.dataType})" for c in columns if not c.isPartition)
+    for value in sorted(set(loaded) - set(filled)):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({parts[0]} = '{value}') SELECT {nothing} WHERE false")
+
+
+def fresh_database(spark: SparkSession, prefix: str) -> str:
+    """Create a database under a name of its own, stored below the shared folder."""
+    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    create_database(spark, name, fresh_dir(spark, name))
+    return name
