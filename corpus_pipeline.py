@@ -1,13 +1,16 @@
 """Prepare documents for training: drop poor and unidentified texts, keep one of each group of near copies, pack.
 
 Each stage takes the session, the documents that are left and the folder of
-input tables.  All but the last return documents with their own columns.
+input tables.  All but the last return documents with their own columns, values
+unchanged.  Repeated ids are separate documents, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.llm.jaccard import one_of_each_group
 from eventide.llm.language import identify_languages, train_on_languages
@@ -17,15 +20,26 @@ from eventide.llm.quality import score_quality, train_on_labels
 from eventide.llm.storage import saved
 
 
+def _chosen(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """Documents for which ``condition`` holds on what ``judge`` adds, whatever their own columns are called."""
+    names = [name if name in ("doc_id", "text") else f"own_{i}" for i, name in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).where(condition).select(names).toDF(*docs.columns)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier scores 0.5 or more."""
+    """Documents that the quality classifier scores 0.5 or more.
+
+    Null and empty texts are scored like any other.  Without labelled documents
+    every score is 0.5, so all stay.
+    """
     forest = train_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, forest, keep_text=True).where("score >= 0.5").select(docs.columns)
+    return _chosen(docs, lambda rows: score_quality(rows, forest, keep_text=True), "score >= 0.5")
 
 
 def identified_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised."""
-    return identify_languages(docs, train_on_languages(docs), keep_text=True).where("accepted").select(docs.columns)
+    """Documents whose language is recognised.  Texts that are null or have no letter go."""
+    model = train_on_languages(docs)
+    return _chosen(docs, lambda rows: identify_languages(rows, model, keep_text=True), "accepted")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
