@@ -34,7 +34,9 @@ CHUNK_CHARS = 1 << 16
 # Fragments that one task joins at a time.
 FAN_IN = 8
 # Bytes of text aligned at once, unless one text alone is longer.
-ALIGNED_BYTES = 1 << 21
+ALIGNED_BYTES = 1 << 20
+# Distinct pieces of text whose ids each Python worker remembers.
+KEPT_PIECES = 250_000
 # At most so many id pairs are broadcast: those that make up more than their share of all rows.
 FREQUENT_PAIRS = 200_000
 
@@ -64,47 +66,56 @@ def _byte_letters() -> dict[str, int]:
     return {chr(x): x for x in prints} | {chr(256 + i): x for i, x in enumerate(others)}
 
 
-@dataclass
-class Side:
-    """One tokenizer: ids of texts, and the bytes of ids."""
-
-    encode: PieceEncoder
-    tokens: TokenBytes
+class TokenPair:
+    """Two tokenizers that encode texts together: each distinct piece of text is looked up once for both.
 
+    Texts come with the space put before them.  ``definition`` describes a
+    byte-level tokenizer of the tokenizers library, for which strings of special
+    tokens are plain text; ``model`` is a sentencepiece model, which itself puts
+    a space before a text.
+    """
 
-@lru_cache(maxsize=1)
-def byte_level_side(definition: str) -> Side:
-    """A byte-level tokenizer of the tokenizers library.  Strings of special tokens are plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    letters = _byte_letters()
-    entries = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    tokens = [bytes(letters[c] for c in x) if all(c in letters for c in x) else b"" for x in entries]
-    return Side(PieceEncoder(lambda x: [t.ids for t in tokenizer.encode_batch_fast(x, add_special_tokens=False)], True),
-                TokenBytes(tokens))
+    def __init__(self, definition: str, model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from sentencepiece import SentencePieceProcessor
+        from tokenizers import Tokenizer
+
+        first, second = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
+        first.no_truncation()
+        first.no_padding()
+        first.encode_special_tokens = True
+        letters = _byte_letters()
+        entries = [first.id_to_token(i) or "" for i in range(first.get_vocab_size())]
+        self.a = TokenBytes([bytes(letters[c] for c in x) if all(c in letters for c in x) else b"" for x in entries])
+        self.b = TokenBytes([bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()
+                             for i, p in enumerate(map(second.id_to_piece, range(second.get_piece_size())))])
+        split, space = len(entries), second.piece_to_id("▁")
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            """Ids of both: those of the second are raised by the size of the first one's vocabulary."""
+            ids = [x.ids for x in first.encode_batch_fast(texts, add_special_tokens=False)]
+            # The model doesn't put a space before an empty text.
+            others = [more or ([space] if x else []) for more, x in zip(second.encode([x[1:] for x in texts], num_threads=1), texts)]
+            return [x + [i + split for i in more] for x, more in zip(ids, others)]
+
+        self.split, self.encoder = split, PieceEncoder(encode, True, kept=KEPT_PIECES)
+
+    def encode(self, texts: pa.Array, whole: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and their bounds by text, for both tokenizers.  ``whole`` suits few short texts."""
+        if whole:
+            ids, sizes = self.encoder.direct(texts.to_pylist())
+            bounds = np.append(0, np.cumsum(sizes))
+        else:
+            ids, bounds = self.encoder(texts)
+        first = ids < self.split
+        before = np.append(0, np.cumsum(first))[bounds]
+        return [(ids[first], before), (ids[~first] - np.uint32(self.split), bounds - before)]
 
 
 @lru_cache(maxsize=1)
-def sentence_piece_side(model: bytes) -> Side:
-    """A sentencepiece model, which itself puts a space before the text."""
-    from sentencepiece import SentencePieceProcessor
-
-    processor = SentencePieceProcessor(model_proto=model)
-    tokens = [bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace("▁", " ").encode()
-              for i, p in enumerate(map(processor.id_to_piece, range(processor.get_piece_size())))]
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        found = processor.encode([x[1:] for x in texts], num_threads=1)
-        # A lone space is the piece that the model itself would have put before a text.
-        return [ids or ([space] if x else []) for ids, x in zip(found, texts)]
-
-    space = processor.piece_to_id("▁")
-    return Side(PieceEncoder(encode, True), TokenBytes(tokens))
+def token_pair(definition: str, model: bytes) -> TokenPair:
+    """The pair that a Python worker keeps."""
+    return TokenPair(definition, model)
 
 
 @dataclass
@@ -129,20 +140,16 @@ def _ends(bounds: np.ndarray, keep: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(np.diff(bounds) * keep)])
 
 
-def align(texts: pa.Array, a: Side, b: Side) -> Aligned:
+def align(texts: pa.Array, pair: TokenPair, whole: bool = False) -> Aligned:
     """Align texts, each of which starts with the space put before it, or is empty.
 
     A text that either tokenizer doesn't reproduce byte by byte has no tokens.
     """
     texts = texts.cast(pa.large_string())
     size = pc.binary_length(texts).to_numpy()
-    sides = []
-    good = np.ones(len(texts), bool)
-    for side in (a, b):
-        ids, bounds = side.encode(texts)
-        total = np.concatenate([[0], np.cumsum(side.tokens.length[ids])])[bounds]
-        good &= np.diff(total) == size
-        sides.append((ids, bounds))
+    sides, good, a, b = pair.encode(texts, whole), np.ones(len(texts), bool), pair.a, pair.b
+    for side, (ids, bounds) in zip((a, b), sides):
+        good &= np.diff(np.append(0, np.cumsum(side.length[ids]))[bounds]) == size
     while True:
         # Bad texts lose their tokens; the others' bytes must then equal the texts'.
         kept = []
@@ -150,13 +157,13 @@ def align(texts: pa.Array, a: Side, b: Side) -> Aligned:
             kept.append((ids[np.repeat(good, np.diff(bounds))], _ends(bounds, good)))
         place = np.concatenate([[0], np.cumsum(size * good)])
         data = _text_bytes(texts.filter(pa.array(good)))
-        wrong = [np.flatnonzero(side.tokens.joined(ids) != data) for side, (ids, _) in zip((a, b), kept)]
+        wrong = [np.flatnonzero(side.joined(ids) != data) for side, (ids, _) in zip((a, b), kept)]
         wrong = np.concatenate(wrong)
         if not len(wrong):
             break
         good[np.searchsorted(place, wrong, "right") - 1] = False
     (ids_a, bounds_a), (ids_b, bounds_b) = kept
-    end_a, end_b = np.cumsum(a.tokens.length[ids_a]), np.cumsum(b.tokens.length[ids_b])
+    end_a, end_b = np.cumsum(a.length[ids_a]), np.cumsum(b.length[ids_b])
 
     # How many tokens of b end up to each byte.
     passed = np.zeros(len(data) + 1, np.int32)
@@ -167,14 +174,14 @@ def align(texts: pa.Array, a: Side, b: Side) -> Aligned:
     closes_b[passed[end_a[closes_a]] - 1] = True
 
     # Links: from the token of b that holds a's first byte to the one that holds its last.
-    first, last = passed[end_a - a.tokens.length[ids_a]], passed[end_a - 1]
+    first, last = passed[end_a - a.length[ids_a]], passed[end_a - 1]
     count = last - first + 1
     at = np.cumsum(count)
     n_links = int(at[-1]) if len(at) else 0
     left = np.repeat(ids_a, count).astype(np.uint64)
     right = ids_b[np.repeat(first - at + count, count) + np.arange(n_links)].astype(np.uint64)
     per_text = np.diff(np.concatenate([[0], at])[bounds_a])
-    width_a, width_b = np.uint64(len(a.tokens.length)), np.uint64(len(b.tokens.length))
+    width_a, width_b = np.uint64(len(a.length)), np.uint64(len(b.length))
     code = (np.repeat(np.arange(len(texts), dtype=np.uint64), per_text) * width_a + left) * width_b + right
     code.sort()
     new = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[:len(code)])
@@ -229,9 +236,9 @@ def cut(text: str) -> Fragment:
     return Fragment(text) if found is None else Fragment(text[:found.start()], text[found.start():])
 
 
-def _closed(left: Fragment, text: str, right: Fragment, a: Side, b: Side) -> Fragment:
+def _closed(left: Fragment, text: str, right: Fragment, pair: TokenPair) -> Fragment:
     """``left`` and ``right`` with ``text``, which lies between safe cuts, as closed groups between them."""
-    done = align(pa.array([text]), a, b)
+    done = align(pa.array([text]), pair, whole=True)
     good = left.good and right.good and (not text or int(done.n_a[0]) > 0)
     links = dict(left.links or {})
     for more in ({(x["a"], x["b"]): x["n"] for x in done.links[0].as_py()}, right.links or {}):
@@ -242,16 +249,16 @@ def _closed(left: Fragment, text: str, right: Fragment, a: Side, b: Side) -> Fra
                     b";".join(x for x in (left.groups, done.groups[0], right.groups) if x), links)
 
 
-def join(left: Fragment, right: Fragment, a: Side, b: Side) -> Fragment:
+def join(left: Fragment, right: Fragment, pair: TokenPair) -> Fragment:
     """The fragment of two neighbours.  The order in which fragments are joined doesn't matter."""
     if left.tail is None:
         return replace(right, head=left.head + right.head)
     if right.tail is None:
         return replace(left, tail=left.tail + right.head)
-    return _closed(left, left.tail + right.head, right, a, b)
+    return _closed(left, left.tail + right.head, right, pair)
 
 
-_FRAGMENT = ("head string, tail string, good boolean, n_a long, n_b long, n_groups long, groups binary, " + LINKS)
+_FRAGMENT = f"head string, tail string, good boolean, n_a long, n_b long, n_groups long, groups binary, {LINKS}"
 
 
 def _row(x: Fragment) -> list:
@@ -277,28 +284,33 @@ def _long_texts(texts: DataFrame, chunk_chars: int, definition: str, model: byte
     most = texts.agg(F.max(F.length("text"))).first()[0] or 0
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_level_side(definition), sentence_piece_side(model)
+        pair = token_pair(definition, model)
         for batch in batches:
-            for key, at, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            parts, closed = [], []
+            for at, text in zip(batch.column("at").to_pylist(), batch.column("part").to_pylist()):
                 # The space put before the whole text is a safe cut, though nothing stands before it.
                 part = cut(text) if at else Fragment("", text)
-                if part.tail is not None:
-                    last = max((x.start() for x in _SAFE_CUT.finditer(part.tail)), default=0)
-                    part = _closed(Fragment(part.head), part.tail[:last], Fragment("", part.tail[last:]), a, b)
-                yield pa.RecordBatch.from_pandas(pd.DataFrame([[key, at, *_row(part)]], columns=names), schema)
+                last = max((x.start() for x in _SAFE_CUT.finditer(part.tail or "")), default=0)
+                closed.append((part.tail or "")[:last])
+                parts.append((part.head, part.tail and part.tail[last:]))
+            done = align(pa.array(closed, pa.string()), pair)
+            good = [n > 0 or not x for n, x in zip(done.n_a.tolist(), closed)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("at"), *(pa.array([x[i] for x in parts], pa.string()) for i in (0, 1)), pa.array(good, pa.bool_()),
+                 *map(pa.array, (done.n_a, done.n_b, done.n_groups)), pa.array(done.groups, pa.binary()), done.links], names)
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = byte_level_side(definition), sentence_piece_side(model)
+        pair = token_pair(definition, model)
         rows = rows.sort_values("at")
-        done = reduce(lambda x, y: join(x, y, a, b), map(_fragment, rows.itertuples()))
+        done = reduce(lambda x, y: join(x, y, pair), map(_fragment, rows.itertuples()))
         return pd.DataFrame([[rows["key"].iat[0], rows["at"].iat[0] // FAN_IN, *_row(done)]], columns=names)
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_level_side(definition), sentence_piece_side(model)
+        pair = token_pair(definition, model)
         for batch in batches:
             for row in batch.to_pandas().itertuples():
                 x = _fragment(row)
-                x = _closed(x, x.tail, Fragment(""), a, b)
+                x = _closed(x, x.tail, Fragment(""), pair)
                 if not x.good:
                     x = Fragment("", links={})
                 sha = hashlib.sha256(x.groups).hexdigest() if x.n_a else ""
@@ -308,9 +320,6 @@ def _long_texts(texts: DataFrame, chunk_chars: int, definition: str, model: byte
                     ["key", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     names = ["key", "at", "head", "tail", "good", "n_a", "n_b", "n_groups", "groups", "links"]
-    schema = pa.schema([("key", pa.string()), ("at", pa.int64()), ("head", pa.string()), ("tail", pa.string()),
-                        ("good", pa.bool_()), *((x, pa.int64()) for x in ("n_a", "n_b", "n_groups")),
-                        ("groups", pa.binary()), ("links", pa.list_(_LINK))])
     declared = f"key string, at long, {_FRAGMENT}"
     parts = texts.mapInArrow(chunks, "key string, at long, part string").repartition("key", "at").mapInArrow(first, declared)
     left = most // chunk_chars + 1
@@ -332,12 +341,12 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, chunk_chars:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = byte_level_side(definition), sentence_piece_side(model)
+        pair = token_pair(definition, model)
         for batch in batches:
             for part in slices(batch, limit=ALIGNED_BYTES):
                 text = pc.fill_null(part.column("text"), "")
                 text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(" ", text, ""))
-                done = align(text, a, b)
+                done = align(text, pair)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *map(pa.array, (done.n_a, done.n_b, done.n_groups)),
                      pa.array([hashlib.sha256(x).hexdigest() if x else "" for x in done.groups]), done.links],

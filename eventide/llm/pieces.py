@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 23
 # Distinct pieces kept by each Python worker before it starts anew.
 KEPT_PIECES = 1_000_000
+# Pieces that a tokenizer encodes in one call; it holds far more than their ids until it ends.
+CALL_PIECES = 20_000
 # Spaces of the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0                　"
 
@@ -78,19 +80,23 @@ class PieceEncoder:
     may start with the space before a word; otherwise white space is dropped.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], spaced: bool, special: list[str] | None = None):
-        """With ``special``, case and white space don't matter outside of these tokens."""
-        self.encode, self.spaced, self.special = encode, spaced, special
+    def __init__(self, encode: Callable[[list[str]], list], spaced: bool, special: list[str] | None = None, kept: int = KEPT_PIECES):
+        """With ``special``, case and white space don't matter outside of these tokens.  ``kept`` pieces are remembered."""
+        self.encode, self.spaced, self.special, self.kept = encode, spaced, special, kept
         self._clear()
 
     def _clear(self) -> None:
         self.known, self.pool = pa.array([], pa.large_string()), np.zeros(0, np.uint32)
         self.starts, self.lengths, self.odd = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
 
-    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = self.encode(pieces)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum()), lengths
+    def direct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, one after the other, and their number for each piece."""
+        found, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(pieces), CALL_PIECES):
+            ids = self.encode(pieces[at:at + CALL_PIECES])
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            found.append(np.fromiter(chain.from_iterable(ids), np.uint32, sizes[-1].sum()))
+        return np.concatenate(found), np.concatenate(sizes)
 
     def _slots(self, pieces: pa.Array) -> np.ndarray:
         """Place of each piece among the known ones, to which new ones are added."""
@@ -101,7 +107,7 @@ class PieceEncoder:
             new = coded.dictionary.filter(found.is_null())
             slots[found.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(new)) + len(self.known)
             words = new.to_pylist()
-            ids, lengths = self._ids([" " + x for x in words] if self.spaced else words)
+            ids, lengths = self.direct([" " + x for x in words] if self.spaced else words)
             self.known = pa.concat_arrays([self.known, new])
             self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
             self.lengths = np.append(self.lengths, lengths)
@@ -111,7 +117,7 @@ class PieceEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and their bounds.  A null text is empty."""
-        if len(self.known) > KEPT_PIECES:
+        if len(self.known) > self.kept:
             self._clear()
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
@@ -132,7 +138,7 @@ class PieceEncoder:
             for i in np.flatnonzero(whole):
                 begins[i] = texts[i].as_py()
             lengths[np.repeat(whole, np.diff(offsets))] = 0
-            ids, lengths[first] = self._ids(begins)
+            ids, lengths[first] = self.direct(begins)
             starts[first] = len(pool) + np.cumsum(lengths[first]) - lengths[first]
             pool = np.append(pool, ids)
         del parts, pieces, slots

@@ -73,8 +73,8 @@ def test_alignment_equals_direct_computation(spark, monkeypatch, chunk_chars, fr
 
 
 def test_fragments_join_in_any_order():
-    a = alignment.byte_level_side(tokenizer_file("byte_bpe_50k.json"))
-    b = alignment.sentence_piece_side(open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read())
+    model = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
+    pair = alignment.token_pair(tokenizer_file("byte_bpe_50k.json"), model)
     text = " " + "some longer text  with\nodd   spaces and averyveryverylongword in it " * 3
     parts = [alignment.cut(text[i:i + 9]) if i else alignment.Fragment("", text[:9]) for i in range(0, len(text), 9)]
     random.seed(1)
@@ -83,9 +83,9 @@ def test_fragments_join_in_any_order():
         left = list(parts)
         while len(left) > 1:
             i = random.randrange(len(left) - 1)
-            left[i:i + 2] = [alignment.join(left[i], left[i + 1], a, b)]
+            left[i:i + 2] = [alignment.join(left[i], left[i + 1], pair)]
         x = left[0]
-        results.append(alignment._closed(x, x.tail, alignment.Fragment(""), a, b))
+        results.append(alignment._closed(x, x.tail, alignment.Fragment(""), pair))
     assert all(x == results[0] for x in results) and results[0].n_groups > 20
 
 
