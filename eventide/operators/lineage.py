@@ -120,3 +120,22 @@ def first_arrivals(lineage: DataFrame, log: DataFrame) -> DataFrame:
         known = written(known.unionByName(new).groupBy("source", "table").agg(F.min("at").alias("at")), "known")
     return known.where("at is not null").select(
         F.col("source").alias("source_table"), F.col("table").alias("target_table"), "at.query_id", "at.submitted_at")
+
+
+_QUOTED = r"'(?:[^']|'')*+(?:'|\z)"
+# Stands behind what the first pass found; no text holds this code point.
+_MARK = "\uffff"
+_NUMBER = r"(?<![\p{L}\p{N}_.])[0-9]+(?:\.[0-9]+)?(?![\p{L}\p{N}_.])"
+
+
+def statement_pattern(sql: Column) -> Column:
+    """A statement without what may differ from one submission to the next.
+
+    Comments become a space, single-quoted literals and numbers a '?', A-Z
+    becomes lower case, and runs of white space become one space.
+    """
+    # One pass finds comments and literals, so that neither is looked for inside the other.
+    found = F.regexp_replace(sql, rf"(?s)({_QUOTED})|--[^\n\r]*+|/\*.*?(?:\*/|\z)", "$1" + _MARK)
+    bare = F.translate(F.regexp_replace(found, rf"'(?:[^'{_MARK}]|'')*+'?{_MARK}", "?"), _MARK, " ")
+    lower = F.translate(F.regexp_replace(bare, _NUMBER, "?"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.trim(F.regexp_replace(lower, r"[ \t\n\x0B\f\r]+", " "))
