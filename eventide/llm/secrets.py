@@ -271,10 +271,13 @@ def training_windows(windows: list[str], seed: int = 1) -> tuple[np.ndarray, np.
 
 
 def train_tagger(docs: DataFrame, windows: int = TRAINING_WINDOWS) -> Tagger:
-    """Fit a tagger on a window of each of at most ``windows`` texts: those with the smallest hashes."""
+    """Fit a tagger on a window of each of at most ``windows`` distinct texts: those with the smallest hashes."""
     hashed = docs.where("text <> ''").select("text", F.xxhash64("text").alias("h"))
+    # Hashes are even: this part of their range holds about three times as many texts as needed.
+    least = -(1 << 63) + min((1 << 64) - 1, (3 * windows << 64) // max(1, hashed.count()))
     start = F.pmod("h", F.length("text")).cast("int") + 1
-    chosen = hashed.select("h", F.substring("text", start, F.lit(WINDOW_CHARS)).alias("window")).orderBy("h", "window").limit(windows)
+    near = hashed.where(F.col("h") <= F.lit(least)).select("h", F.substring("text", start, F.lit(WINDOW_CHARS)).alias("window"))
+    chosen = near.distinct().orderBy("h", "window").limit(windows)
     return fit(*training_windows([r.window for r in chosen.collect()]))
 
 
@@ -325,6 +328,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def places(secrets: Column | str) -> Column:
         return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
-    return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS],
-        F.sha2(places(F.filter("secrets", lambda x: x["kind"] != TAGGED)), 256).alias("base_sha256"), places("secrets").alias("spans"))
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, PATTERNS), F.sha2(places(F.filter("secrets", lambda x: x["kind"] != TAGGED)), 256).alias("base_sha256"),
+                        places("secrets").alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from itertools import product
 
@@ -65,3 +66,14 @@ def test_secrets_of_documents(spark, tagger):
     assert found == {0: [], 1: [], 2: [], 3: [("tagged", "Xk29fjQ81lmZ")], 4: [("assign", "token=abcdef1")], 5: []} and len(got) == 7
     assert {r.kind for r in got} == {"own"}
     assert secrets.find_secrets(docs.limit(0), secrets.train_tagger(docs.limit(0))).count() == 0
+
+
+def test_digests_of_documents(spark, tmp_path, monkeypatch, tagger):
+    monkeypatch.setattr(secrets, "train_tagger", lambda _: tagger)
+    text = "é token=abcdef1 " + "0f" * 12
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    places = "assign:2:15,hex:16:40"
+    assert (rows[1].n_assign, rows[1].n_access, rows[1].n_hex, rows[1].spans) == (1, 0, 1, places)
+    assert rows[1].base_sha256 == hashlib.sha256(places.encode()).hexdigest()
+    assert (rows[2].spans, rows[2].base_sha256) == ("", hashlib.sha256(b"").hexdigest())
