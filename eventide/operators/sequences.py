@@ -34,6 +34,19 @@ def heartbeat_segments(events: DataFrame, timeout_ms: int, key: str = "entity_id
     With ``settle=False`` the last segment of a key, whose next event is not
     known yet, is reported as 'open' instead of being judged against as_of.
     """
+    return registered_spans(events, timeout_ms, key, op, ts, seq, rows_per_bucket, settle).select(
+        key, "registered_seq", "outcome", "last_seen_ms")
+
+
+def registered_spans(events: DataFrame, timeout_ms: int, key: str = "entity_id",
+                     op: str = "op", ts: str = "ts_ms", seq: str = "seq",
+                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                     settle: bool = True) -> DataFrame:
+    """The segments of :func:`heartbeat_segments` with the times ``started_ms`` and ``ended_ms``.
+
+    A segment ends when it expires, at the unregister or next register that
+    ends it, or at ``as_of``.  Times can run backwards, so it may end before it starts.
+    """
     as_of = events.agg(F.max(ts).alias("_as_of"))
     rel = events.where(F.col(op).isin(REGISTER, PING, UNREGISTER)).select(key, seq, op, ts)
     fwd = ordered_scan(
@@ -52,9 +65,10 @@ def heartbeat_segments(events: DataFrame, timeout_ms: int, key: str = "entity_id
     stop_info = F.when(stop, F.struct(
         F.col(seq).alias("seq"),
         F.when(gap > timeout_ms, "expired").otherwise("ended").alias("kind"),
-        F.col("_prev.ts").alias("last_seen")))
+        F.col("_prev.ts").alias("last_seen"), F.col(ts).alias("ts")))
     per_seg = both.groupBy(key, "_seg").agg(
         F.min(seq).alias("registered_seq"),
+        F.min_by(ts, seq).alias("started_ms"),
         F.min_by(stop_info, F.when(stop, F.col(seq))).alias("_stop"),
         F.max_by(F.struct(F.col(ts).alias("ts"), F.col("_next.ts").alias("next_ts")),
                  F.col(seq)).alias("_last"))
@@ -68,8 +82,12 @@ def heartbeat_segments(events: DataFrame, timeout_ms: int, key: str = "entity_id
                 .otherwise("live"))
     last_seen = F.when(F.col("_stop").isNotNull(), F.col("_stop.last_seen")) \
                  .otherwise(F.col("_last.ts"))
-    return per_seg.select(key, "registered_seq", outcome.alias("outcome"),
-                          last_seen.alias("last_seen_ms"))
+    spans = per_seg.withColumns({"outcome": outcome, "last_seen_ms": last_seen})
+    ended = (F.when(F.col("outcome") == "expired", F.col("last_seen_ms") + timeout_ms)
+              .when(F.col("outcome") == "ended", F.col("_stop.ts"))
+              .when(F.col("outcome") == "replaced", F.col("_last.next_ts"))
+              .otherwise(F.col("_as_of")))
+    return spans.select(key, "registered_seq", "outcome", "last_seen_ms", "started_ms", ended.alias("ended_ms"))
 
 
 def _transition_map(transitions: Sequence[tuple[str, str, str]], initial: str):

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordering import DEFAULT_ROWS_PER_BUCKET
-from eventide.operators.sequences import heartbeat_segments, state_fold
+from eventide.operators.ordering import DEFAULT_ROWS_PER_BUCKET, Scan, ordered_scan
+from eventide.operators.sequences import heartbeat_segments, registered_spans, state_fold
 from eventide.sources.tables import read_table
 
 TIMEOUT_MS = 5000
+HOUR_MS = 3_600_000
 
 # Lifecycle transitions (state, event, next state) in declaration order; for a
 # repeated (state, event) the first declared one wins.
@@ -47,6 +48,37 @@ def live_entities(spark: SparkSession, data_dir: str,
                                                        "last_seen_ms")
 
 
+def live_hours(spans: DataFrame) -> DataFrame:
+    """Per UTC hour, the most entities live at one moment and their live time added up.
+
+    ``spans(entity_id, registered_seq, started_ms, ended_ms)`` of one entity may
+    overlap.  Each is cut to what the entity's earlier ones don't cover, and
+    then at full hours.  Arrivals and departures are summed per millisecond, so
+    an hour has a bounded number of rows to put in order, however many entities
+    there are.
+    """
+    covered = ordered_scan(
+        spans.where("ended_ms > started_ms"), "started_ms", [Scan("covered_ms", "max", "ended_ms")], keys=["entity_id"],
+        tiebreak=["registered_seq"], bucket=F.floor(F.col("started_ms") / HOUR_MS))
+    apart = covered.select(F.greatest("started_ms", "covered_ms").alias("a"), F.col("ended_ms").alias("b")).where("a < b")
+    hours = F.sequence(F.floor(F.col("a") / HOUR_MS), F.floor((F.col("b") - 1) / HOUR_MS))
+    start = F.col("hour_no") * HOUR_MS
+    parts = apart.select("a", "b", F.explode(hours).alias("hour_no")).select(
+        "hour_no", (F.greatest("a", start) - start).alias("a"), (F.least("b", start + HOUR_MS) - start).alias("b"))
+    change = F.explode(F.array(F.struct(F.col("a").alias("at"), F.lit(1).alias("n")), F.struct(F.col("b").alias("at"), F.lit(-1).alias("n"))))
+    changes = parts.select("hour_no", change.alias("c")).groupBy("hour_no", F.col("c.at").alias("at")).agg(F.sum("c.n").alias("n"))
+    live = F.sum("n").over(Window.partitionBy("hour_no").orderBy("at"))
+    return changes.withColumn("live", live).groupBy("hour_no").agg(
+        F.max("live").alias("peak"), F.sum(-F.col("n") * F.col("at")).alias("live_ms")).select(
+        F.timestamp_millis(start).alias("hour"), "peak", "live_ms")
+
+
+def live_entities_by_hour(spark: SparkSession, data_dir: str,
+                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """How many entities were live at the same time, hour by hour, and for how long in total."""
+    return live_hours(registered_spans(device_log(spark, data_dir), TIMEOUT_MS, rows_per_bucket=rows_per_bucket))
+
+
 def state_machine_replay(spark: SparkSession, data_dir: str,
                          rows_per_bucket: int = 200_000) -> DataFrame:
     """Final lifecycle state per entity with accepted and rejected event counts."""
@@ -94,6 +126,26 @@ SELECT entity_id, reg_seq AS registered_seq, last_seen AS last_seen_ms FROM fin,
 WHERE live AND a - last_seen <= 5000
 """
 
+LIVE_ENTITIES_BY_HOUR_SQL = _HEARTBEAT_MODEL + """,
+s AS (SELECT r.*, e.op, e.ts_ms, lag(r.live) OVER w AS was_live, lag(r.reg_seq) OVER w AS was_reg
+      FROM r JOIN e ON e.entity_id = r.entity_id AND e.rn = r.rn
+      WINDOW w AS (PARTITION BY r.entity_id ORDER BY r.rn)),
+ends AS (
+  SELECT entity_id, exp_reg AS seq, exp_last + 5000 AS b FROM s WHERE exp_last IS NOT NULL
+  UNION ALL
+  SELECT entity_id, was_reg, ts_ms FROM s WHERE was_live AND exp_last IS NULL AND op <> 'ping'
+  UNION ALL
+  SELECT entity_id, reg_seq, least(a, last_seen + 5000) FROM fin, latest WHERE live),
+spans AS (SELECT ends.entity_id, e.ts_ms AS a, b FROM ends JOIN e USING (entity_id, seq) WHERE b > e.ts_ms),
+marks AS (
+  SELECT a AS t FROM spans UNION SELECT b FROM spans UNION
+  SELECT unnest(generate_series(min(a) // 3600000, max(b) // 3600000 + 1)) * 3600000 FROM spans),
+parts AS (SELECT t, lead(t) OVER (ORDER BY t) AS u FROM marks),
+level AS (SELECT t, u, count(DISTINCT entity_id) AS n FROM parts JOIN spans ON a <= t AND b >= u GROUP BY t, u)
+SELECT to_timestamp(t // 3600000 * 3600) AS hour, max(n) AS peak, CAST(sum(n * (u - t)) AS BIGINT) AS live_ms
+FROM level GROUP BY 1
+"""
+
 STATE_MACHINE_REPLAY_SQL = """
 WITH RECURSIVE
 t AS (SELECT * FROM (VALUES (1, 'NEW', 'register', 'LIVE'), (2, 'LIVE', 'ping', 'LIVE'),
