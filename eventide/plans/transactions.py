@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.ordering import DEFAULT_ROWS_PER_BUCKET
 from eventide.operators import sequences
+from eventide.operators.history import earlier_activity
 from eventide.session import fresh_dir
 from eventide.sources.tables import read_table
 
@@ -43,6 +44,12 @@ def small_then_large(spark: SparkSession, data_dir: str,
                                       rows_per_bucket=rows_per_bucket)
 
 
+def fraud_features(spark: SparkSession, data_dir: str,
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """What each transaction's account had done in the minute and the day before, as known on arrival."""
+    return earlier_activity(transactions(spark, data_dir), rows_per_bucket)
+
+
 TRANSACTION_ALERTS_SQL = "SELECT txn_id, account_id AS alert_id FROM transactions"
 
 SMALL_THEN_LARGE_SQL = """
@@ -52,3 +59,15 @@ FROM (SELECT txn_id, account_id, amount, ts_s,
       FROM transactions WINDOW w AS (PARTITION BY account_id ORDER BY txn_id))
 WHERE p_amount < 1.0 AND amount > 500.0 AND ts_s - p_ts >= 0 AND ts_s - p_ts < 60
 """
+
+FRAUD_FEATURES_SQL = """
+WITH h AS (SELECT txn_id, account_id, ts_s, CASE WHEN isfinite(amount) THEN amount END AS amount FROM transactions)
+SELECT t.txn_id, t.account_id,
+       count(h.txn_id) FILTER (t.ts_s - h.ts_s < 60) AS minute_count,
+       coalesce(sum(h.amount) FILTER (t.ts_s - h.ts_s < 60), 0) AS minute_amount,
+       count(h.txn_id) FILTER (t.ts_s - h.ts_s < 86400) AS day_count,
+       coalesce(sum(h.amount) FILTER (t.ts_s - h.ts_s < 86400), 0) AS day_amount,
+       avg(h.amount) AS usual_amount, t.ts_s - max(h.ts_s) AS since_last_s
+FROM transactions t LEFT JOIN h ON h.account_id = t.account_id AND h.txn_id < t.txn_id AND h.ts_s <= t.ts_s
+GROUP BY t.txn_id, t.account_id, t.ts_s
+"""

@@ -65,9 +65,14 @@ def same_multiset(a: list[tuple], b: list[tuple]) -> bool:
     return sorted(a, key=_key) == sorted(b, key=_key)
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    """Equal but for floats that rounding took to neighbouring last digits."""
+    return all(x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5e-6 for x, y in zip(a, b))
+
+
 def assert_same(a: list[tuple], b: list[tuple]) -> None:
     sa, sb = sorted(a, key=_key), sorted(b, key=_key)
-    if sa != sb:
+    if len(sa) != len(sb) or not all(map(_close, sa, sb)):
         from collections import Counter
         ca, cb = Counter(sa), Counter(sb)
         extra = list((ca - cb).elements())[:5]
