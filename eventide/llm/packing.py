@@ -18,25 +18,21 @@ from eventide.llm.pieces import library_encoder, slices, tokenizer_file
 from eventide.llm.storage import saved
 from eventide.llm.tokenfiles import ids_crc32
 
-# Fillings tried in all, besides the first solution.
+# Fillings tried after the first solution.
 SEARCH_STEPS = 3_000
 # Pieces of one length that one task ranks, about.
 RANKED_ROWS = 500_000
 
 
-def _fillings(left: np.ndarray, room: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` with up to three lengths of which ``left`` has some, best first.
-
-    The longest single piece that fits dominates all fillings that aren't
-    longer, as any of them could take its place elsewhere; likewise for pairs.
-    """
+def _fullest(left: np.ndarray, room: int) -> tuple[int, ...]:
+    """A way to fill ``room`` well with up to three lengths of which ``left`` has some."""
     if room <= 0:
-        return [()]
+        return ()
     sizes = np.arange(room + 1)
     fits = np.maximum.accumulate(np.where(left[:room + 1] > 0, sizes, 0))  # longest that fits in each room
     if not fits[room]:
-        return [()]
-    found = [(int(fits[room]),)]
+        return ()
+    found = (int(fits[room]),)
     have = np.flatnonzero(left[:room + 1] > 0)[::-1]
 
     def partner(a: np.ndarray, space: np.ndarray) -> np.ndarray:
@@ -44,68 +40,122 @@ def _fillings(left: np.ndarray, room: int) -> list[tuple[int, ...]]:
         b = fits[np.minimum(space, a)]
         return np.where((b == a) & (left[a] < 2), fits[np.maximum(np.minimum(space, a - 1), 0)], b)
 
-    if found[0][0] < room:
+    if found[0] < room:
         b = partner(have, room - have)
         best = int(np.argmax(have + b))
-        if b[best] and have[best] + b[best] > found[0][0]:
-            found.append((int(have[best]), int(b[best])))
-    if sum(found[-1]) < room:
+        if b[best] and have[best] + b[best] > found[0]:
+            found = (int(have[best]), int(b[best]))
+    if sum(found) < room:
         for a in have[:64].tolist():
             left[a] -= 1
             rest = have[(have <= a) & (have < room - a) & (left[have] > 0)]
             if len(rest):
                 b = partner(rest, room - a - rest)
                 best = int(np.argmax(rest + b))
-                if b[best] and a + rest[best] + b[best] > sum(found[-1]):
-                    found.append((a, int(rest[best]), int(b[best])))
+                if b[best] and a + rest[best] + b[best] > sum(found):
+                    found = (a, int(rest[best]), int(b[best]))
             left[a] += 1
-            if sum(found[-1]) == room:
+            if sum(found) == room:
                 break
-    return found[::-1]
+    return found
+
+
+def _dominated(left: np.ndarray, filling: tuple[int, ...], spare: int) -> bool:
+    """Whether one longer piece that is left could take the place of one or more pieces of ``filling``.
+
+    What it replaces would fit wherever that piece went, so the other filling is at least as good.
+    """
+    sums = {0: 0}  # sum of some pieces: the fewest pieces that give it
+    for k in filling:
+        for total, n in list(sums.items()):
+            sums[total + k] = min(sums.get(total + k, n + 1), n + 1)
+    return any(n and (left[total + (n == 1):total + spare + 1] > 0).any() for total, n in sums.items())
+
+
+def _fillings(left: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[int, ...] | None]:
+    """All undominated fillings of ``room`` that leave at most ``most_waste`` of it, longest pieces first.
+
+    Gives None for each dominated one and each dead end, so that a caller can limit the work.
+    """
+
+    def extend(filling: tuple[int, ...], space: int) -> Iterator[tuple[int, ...] | None]:
+        top = min(space, filling[-1] if filling else space)
+        lengths = np.flatnonzero(left[:top + 1] > 0)[::-1].tolist()
+        for k in lengths:
+            left[k] -= 1
+            yield from extend((*filling, k), space - k)
+            left[k] += 1
+        if not lengths:
+            good = space <= most_waste and not _dominated(left, filling, space)
+            yield filling if good else None
+
+    left = left.copy()
+    yield from extend((), room)
 
 
 def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[tuple[int, tuple[int, ...]]]:
     """Pack ``counts`` pieces of each length into few bins: ``(number of bins, lengths in each)``.
 
     Each bin is completed around the longest piece that is left.  The first run
-    takes the fullest completion every time, which gives the incumbent.  Then
-    the search goes back to other completions, last ones first.  It leaves a
-    branch when its waste shows that it can't save a bin, and ends at the lower
-    bound or after ``steps`` completions.
+    takes a full completion every time, which gives the incumbent.  Then the
+    search goes back, last decisions first, and tries every undominated
+    completion.  It leaves a branch when its waste shows that it can't save a
+    bin, and ends at the lower bound or after ``steps`` completions beyond the
+    first run.
     """
     total = sum(k * n for k, n in counts.items())
     bound = max(-(-total // capacity), sum(n for k, n in counts.items() if 2 * k > capacity))
     start = np.zeros(capacity + 1, np.int64)
     for k, n in counts.items():
         start[k] = n
-    best, fewest = [], np.inf
-    # Left pieces, bins so far, waste so far, the plan as a linked list, and the completion to take next.
-    branches = [(start, 0, 0, None, None)]
-    while branches and fewest > bound and (steps > 0 or fewest == np.inf):
-        left, bins, waste, plan, filling = branches.pop()
+    best, fewest, tried = None, np.inf, 0
+    # Open decisions: left pieces, bins and waste so far, the plan as a linked list, and the completions still to try.
+    decisions: list[tuple] = []
+
+    def complete(left: np.ndarray, bins: int, waste: int, plan: tuple | None, filling: tuple[int, ...] | None) -> None:
+        """Fill bins until no piece is left or no bin can be saved; start with ``filling`` if given."""
+        nonlocal best, fewest, tried
         left = left.copy()
-        while True:
-            if not len(have := np.flatnonzero(left)):
-                if bins < fewest:
-                    fewest, best = bins, plan
-                break
-            if waste > (fewest - 1) * capacity - total or bins >= fewest:
-                break
+        while len(have := np.flatnonzero(left)):
+            if bins >= fewest or waste > (fewest - 1) * capacity - total:
+                return
             longest = int(have[-1])
             if filling is None:
+                before = left.copy()
                 left[longest] -= 1
-                filling, *others = _fillings(left, capacity - longest)
+                filling = _fullest(left, capacity - longest)
+                decisions.append((before, bins, waste, plan, None))
                 left[longest] += 1
-                if len(branches) < 1000:
-                    branches += [(left.copy(), bins, waste, plan, x) for x in others[::-1]]
             content = (longest, *filling)
-            while fill := next((x for x in _fillings_rest(left, content, capacity)), 0):
+            while fill := next(_fillings_rest(left, content, capacity), 0):
                 content += (fill,)
             times = min(int(left[k]) // content.count(k) for k in set(content))
             for k in content:
                 left[k] -= times
             bins, waste, plan, filling = bins + times, waste + times * (capacity - sum(content)), (plan, times, content), None
-            steps -= 1
+            tried += fewest < np.inf
+        if bins < fewest:
+            fewest, best = bins, plan
+
+    complete(start, 0, 0, None, None)
+    while decisions and fewest > bound and tried < steps:
+        left, bins, waste, plan, fillings = decisions[-1]
+        spare = (fewest - 1) * capacity - total - waste
+        if spare < 0:
+            decisions.pop()
+            continue
+        if fillings is None:
+            longest = int(np.flatnonzero(left)[-1])
+            rest = left.copy()
+            rest[longest] -= 1
+            fillings = _fillings(rest, capacity - longest, spare)
+            decisions[-1] = (left, bins, waste, plan, fillings)
+        tried += 1
+        filling = next(fillings, False)
+        if filling is False:
+            decisions.pop()
+        elif filling is not None:
+            complete(left, bins, waste, plan, filling)
     out = []
     while best:
         best, times, content = best

@@ -37,8 +37,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url_co
     verdict is ``default``.  A null URL, or one without ``://``, has an empty
     host and path.  Repeated rows, null keys and other columns are kept.
 
-    Every distinct host and path is expanded into the suffixes of the host,
-    each with the starts of the path that are as long as some rule's path.
+    Every distinct host and path is expanded into the suffixes of the host
+    that are as long as some rule's host, each with the starts of the path
+    that are as long as some rule's path.
     Expressions are joined to rules on a short digest prefix; the full digest
     then confirms.
     """
@@ -46,12 +47,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url_co
     rules = rules.select("verdict", F.lower("host").alias("rule_host"), F.col("path").alias("rule_path")).distinct()
     hashed = rules.select("verdict", digest.alias("rule_digest"), digest.substr(1, PREFIX_DIGITS).alias("prefix"),
                           F.concat("rule_host", "rule_path").alias("rule"), F.length("rule_host").alias("host_size"))
-    # No longer than the distinct lengths of rules' paths.
-    lengths = rules.agg(F.array_sort(F.collect_set(F.length("rule_path"))).alias("lengths"))
+    # No longer than the distinct lengths of rules' hosts and paths.
+    lengths = rules.agg(F.collect_set(F.length("rule_host")).alias("host_lengths"), F.collect_set(F.length("rule_path")).alias("lengths"))
     parted = urls.withColumns(url_parts(url_col))
-    labels = F.split("host", "[.]")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    size = F.length("host")
+    whole = F.filter("host_lengths", lambda n: (n == size) | ((n < size) & (F.col("host").substr(size - n, F.lit(1)) == ".")))
+    suffixes = F.transform(whole, lambda n: F.col("host").substr(size - n + 1, n))
     starts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.col("path").substr(F.lit(1), n))
     expressions = (parted.select("host", "path").distinct().crossJoin(F.broadcast(lengths))
                    .select("host", "path", F.explode(suffixes).alias("rule_host"), starts.alias("starts"))
@@ -59,9 +60,12 @@ def judge_urls(urls: DataFrame, rules: DataFrame, default: str = "allow", url_co
                    .select("host", "path", digest.alias("digest"), digest.substr(1, PREFIX_DIGITS).alias("prefix")))
     found = expressions.join(broadcast_if_small(hashed), "prefix").where("digest = rule_digest")
     rank = F.struct(F.length("rule"), "host_size", F.col("verdict") == "block", "rule", "verdict")
-    best = found.groupBy("host", "path").agg(F.max(rank).alias("best"))
+    name = "best"
+    while name in urls.columns:
+        name += "_"
+    best = found.groupBy("host", "path").agg(F.max(rank).alias(name))
     return (parted.drop("rule", "verdict").join(best, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}).drop("best"))
+            .withColumns({"rule": F.col(f"{name}.rule"), "verdict": F.coalesce(f"{name}.verdict", F.lit(default))}).drop(name))
 
 
 def site_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]] = SITE_RULES) -> DataFrame:

@@ -66,29 +66,40 @@ def _record(row: dict) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode("utf-8", "replace") + block + b"\r\n\r\n"
 
 
+# Ending of the files that list the archives of one write.
+_LIST = ".archives"
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     names: list[str]
 
 
+def _store(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and folder of a path that Spark can use, which may name S3 by its Hadoop schemes."""
+    path = re.sub(r"^s3[an]://", "s3://", path)
+    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", path))
+
+
 class WarcWriter(DataSourceArrowWriter):
-    """Writes archives to a staging folder; the driver moves them once all tasks are done.
+    """Writes archives to a folder of their own; once all tasks are done, a list names those that count.
 
-    What lost or repeated tasks have written is never read.
+    What lost or repeated tasks have written isn't on the list, so it is never
+    read.  No archive has to be moved or copied.
     """
 
     def __init__(self, path: str):
-        self.path, self.staging = path, f"_staging-{uuid.uuid4().hex}"
+        self.path, self.part = path, f"part-{uuid.uuid4().hex}"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        store, root = fs.FileSystem.from_uri(self.path)
-        store.create_dir(f"{root}/{self.staging}")
+        store, root = _store(self.path)
+        store.create_dir(f"{root}/{self.part}")
         names, out = [], None
         for batch in iterator:
             for row in batch.to_pylist():
                 if out is None:
                     names.append(f"{uuid.uuid4().hex}.warc.gz")
-                    out = store.open_output_stream(f"{root}/{self.staging}/{names[-1]}", compression=None)
+                    out = store.open_output_stream(f"{root}/{self.part}/{names[-1]}", compression=None)
                 out.write(_member(_record(row)))
                 if out.tell() >= ARCHIVE_BYTES:
                     out.close()
@@ -98,16 +109,15 @@ class WarcWriter(DataSourceArrowWriter):
         return _Written(names)
 
     def commit(self, messages: list) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _store(self.path)
         store.create_dir(root)
-        for name in (n for m in messages if m for n in m.names):
-            store.move(f"{root}/{self.staging}/{name}", f"{root}/{name}")
-        self.abort([])
+        with store.open_output_stream(f"{root}/{self.part}{_LIST}") as out:
+            out.write("".join(f"{self.part}/{n}\n" for m in messages if m for n in m.names).encode())
 
     def abort(self, messages: list) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
-        if store.get_file_info(f"{root}/{self.staging}").type == fs.FileType.Directory:
-            store.delete_dir(f"{root}/{self.staging}")
+        store, root = _store(self.path)
+        if store.get_file_info(f"{root}/{self.part}").type == fs.FileType.Directory:
+            store.delete_dir(f"{root}/{self.part}")
 
 
 @dataclass
@@ -176,7 +186,7 @@ class _Record:
 
 
 class WarcReader(DataSourceReader):
-    """Plans a partition per archive.
+    """Plans a partition per archive: those in the folder itself, and those that a finished write has listed.
 
     Headers are parsed first.  Records that the pushed filters exclude are
     skipped, and payloads are inflated unless the option ``payload`` is false.
@@ -197,16 +207,19 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[_Archive]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = _store(self.path)
         info = store.get_file_info(root)
-        files = [info] if info.type == fs.FileType.File else store.get_file_info(fs.FileSelector(root))
-        names = sorted(x.path for x in files if re.search(r"\.warc(\.gz)?$", x.path))
-        return [_Archive(x) for x in names] or [_Archive("")]
+        files = [x.path for x in ([info] if info.type == fs.FileType.File else store.get_file_info(fs.FileSelector(root)))]
+        names = [x for x in files if re.search(r"\.warc(\.gz)?$", x)]
+        for listed in (x for x in files if x.endswith(_LIST)):
+            with store.open_input_stream(listed) as lines:
+                names += [f"{root}/{x}" for x in lines.read().decode().split()]
+        return [_Archive(x) for x in sorted(names)] or [_Archive("")]
 
     def read(self, partition: _Archive) -> Iterator[tuple]:
         if not partition.path:
             return
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = _store(self.path)
         with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as stream:
             while start := stream.peek(2)[:2]:
                 record = _Record(stream, start == b"\x1f\x8b")
@@ -273,8 +286,10 @@ def write_pages(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
     the smallest page_id are responses; others revisit it.  Smaller payloads are
     always responses.  A null html is an empty payload.  A null page_id is a
     record without a number, which revisits if a numbered one has its payload.
-    Control characters and spaces in URLs are percent-encoded.
+    Control characters and spaces in URLs are percent-encoded.  Other columns
+    are ignored.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     digest = F.when(F.length(payload) >= revisit_from, F.sha1(payload))
     copies = pages.groupBy(digest.alias("digest")).agg(F.min("page_id").alias("first"), F.count("*").alias("n"))

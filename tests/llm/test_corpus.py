@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +136,48 @@ def test_packing_places_every_piece_once(docs):
     assert sum(n for n, _ in packing.pack_lengths({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == 2
 
 
+def fewest_bins(sizes, capacity):
+    """The fewest bins for a few pieces, from all orders of filling them."""
+    states = {0: (1, 0)}  # pieces packed: bins, and room taken in the last one
+    for _ in sizes:
+        after = {}
+        for packed, (bins, taken) in states.items():
+            for i, size in enumerate(sizes):
+                if not packed >> i & 1:
+                    state = (bins, taken + size) if taken + size <= capacity else (bins + 1, size)
+                    after[packed | 1 << i] = min(state, after.get(packed | 1 << i, state))
+        states = after
+    return states[2 ** len(sizes) - 1][0]
+
+
+def test_packing_takes_the_fewest_bins():
+    random.seed(4)
+    for _ in range(60):
+        capacity = random.choice([10, 20, 50])
+        sizes = [random.randint(1, capacity) for _ in range(random.randint(1, 9))]
+        plan = packing.pack_lengths(dict(Counter(sizes)), capacity)
+        assert Counter(k for n, content in plan for k in content * n) == Counter(sizes)
+        assert all(sum(content) <= capacity for _, content in plan)
+        assert sum(n for n, _ in plan) == fewest_bins(sizes, capacity)
+
+
+def test_url_rules_match_a_direct_search(spark):
+    random.seed(5)
+    hosts = [".".join(random.choices(["a", "b", "net"], k=random.randint(1, 4))) for _ in range(60)] + ["", "a..b", ".a", "a.", "x." * 20_000 + "a.net"]
+    paths = ["", "/", "/a/", "/a/b", "/b"]
+    rules = sorted({(random.choice(["allow", "block"]), random.choice(hosts[:60]), random.choice(paths[1:])) for _ in range(25)})
+    rows = [(i, f"http://{h}{random.choice(paths)}", "kept") for i, h in enumerate(hosts)]
+
+    def direct(url):
+        host, slash, path = url[7:].partition("/")
+        fits = [(len(h + p), len(h), v == "block", h + p, v) for v, h, p in rules if ("." + host).endswith("." + h) and (slash + path).startswith(p)]
+        return max(fits)[3:] if fits else (None, "allow")
+
+    judged = urls.judge_urls(spark.createDataFrame(rows, "id long, url string, best string"), urls.site_rules(spark, rules)).collect()
+    assert {r.id: (r.rule, r.verdict) for r in judged} == {i: direct(url) for i, url, _ in rows}
+    assert {r.best for r in judged} == {"kept"}
+
+
 def test_url_rules(spark):
     cases = {"http://A.Example.NET/en/x?q": "allow example.net/en/", "http://example.net": "allow None", None: "allow None",
              "http://notexample.com/de/": "allow None", "http://m.example.com/de/#t": "block example.com/de/", "x.net/": "allow None"}
@@ -156,7 +199,7 @@ def test_archives_round_trip(spark):
     pages = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u", None), (None, "u", "é"), (5, "u", "same"), (6, "u", "")]
     path = fresh_dir(spark, "warc")
     warc.register(spark)
-    warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("first", F.lit("unused")), path)
     read = spark.read.format("warc").load(path)
     assert {r.record_id: r.refers_to for r in read.where("record_type = 'revisit'").collect()} == {
         "urn:page:2": "urn:page:1", "urn:page:5": "urn:page:1", "urn:page:6": "urn:page:3"}
