@@ -23,6 +23,8 @@ SLICE_BYTES = 1 << 23
 KEPT_PIECES = 1_000_000
 # Pieces that a tokenizer encodes in one call; it holds far more than their ids until it ends.
 CALL_PIECES = 20_000
+# Words that are encoded as one text.
+JOINED_WORDS = 100
 # Spaces of the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0                　"
 
@@ -80,8 +82,13 @@ class PieceEncoder:
     may start with the space before a word; otherwise white space is dropped.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], spaced: bool, special: list[str] | None = None, kept: int = KEPT_PIECES):
-        """With ``special``, case and white space don't matter outside of these tokens.  ``kept`` pieces are remembered."""
+    def __init__(self, encode: Callable[[list[str]], list], spaced: bool, special: list[str] | None = None, kept: int = KEPT_PIECES,
+                 opens: np.ndarray | None = None):
+        """With ``special``, case and white space don't matter outside of these tokens.  ``kept`` pieces are remembered.
+
+        ``opens`` tells for each id whether its token begins with a space.
+        """
+        self.opens = opens
         self.encode, self.spaced, self.special, self.kept = encode, spaced, special, kept
         self._clear()
 
@@ -89,15 +96,38 @@ class PieceEncoder:
         self.known, self.pool = pa.array([], pa.large_string()), np.zeros(0, np.uint32)
         self.starts, self.lengths, self.odd = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
 
-    def direct(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def direct(self, pieces: list[str], at_once: int = CALL_PIECES) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, one after the other, and their number for each piece."""
         found, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for at in range(0, len(pieces), CALL_PIECES):
-            ids = self.encode(pieces[at:at + CALL_PIECES])
+        for at in range(0, len(pieces), at_once):
+            ids = self.encode(pieces[at:at + at_once])
             sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
             found.append(np.fromiter(chain.from_iterable(ids), np.uint32, sizes[-1].sum()))
         return np.concatenate(found), np.concatenate(sizes)
 
+    @staticmethod
+    def _placed(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return ids, np.cumsum(lengths) - lengths, lengths
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of words with a space before each, and where each word's ids start and how many it has.
+
+        Words without white space are encoded many at a time, as one text; a
+        token that begins with a space then begins the next word.
+        """
+        plain = np.fromiter((x.split() == [x] for x in words), bool, len(words)) & (self.opens is not None)
+        whole = [x for x, ok in zip(words, plain) if ok]
+        ids, _ = self.direct([" " + " ".join(whole[i:i + JOINED_WORDS]) for i in range(0, len(whole), JOINED_WORDS)],
+                             CALL_PIECES // JOINED_WORDS)
+        at = np.flatnonzero(self.opens[ids]) if len(ids) else np.zeros(0, np.int64)
+        if len(at) != len(whole):  # an added token took up a space
+            return self._placed(*self.direct([" " + x for x in words]))
+        others, _, sizes = self._placed(*self.direct([" " + x for x, ok in zip(words, plain) if not ok]))
+        starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        starts[plain], lengths[plain] = at, np.diff(at, append=len(ids))
+        starts[~plain], lengths[~plain] = len(ids) + np.cumsum(sizes) - sizes, sizes
+        return np.append(ids, others), starts, lengths
+
     def _slots(self, pieces: pa.Array) -> np.ndarray:
         """Place of each piece among the known ones, to which new ones are added."""
         coded = pieces.dictionary_encode()
@@ -107,9 +137,9 @@ class PieceEncoder:
             new = coded.dictionary.filter(found.is_null())
             slots[found.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(new)) + len(self.known)
             words = new.to_pylist()
-            ids, lengths = self.direct([" " + x for x in words] if self.spaced else words)
+            ids, starts, lengths = self._words(words) if self.spaced else self._placed(*self.direct(words))
             self.known = pa.concat_arrays([self.known, new])
-            self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
+            self.starts = np.append(self.starts, len(self.pool) + starts)
             self.lengths = np.append(self.lengths, lengths)
             self.odd = np.append(self.odd, np.fromiter((x[:1] in WHITE_SPACE for x in words), bool, len(words)))
             self.pool = np.append(self.pool, ids)
@@ -164,4 +194,9 @@ def library_encoder(definition: str) -> PieceEncoder:
 
     spaced = pre["type"] == "ByteLevel" and pre["use_regex"]
     plain = not spaced and {"type": "Lowercase"} in (parsed["normalizer"] or {}).get("normalizers", [])
-    return PieceEncoder(encode, spaced, [x["content"] for x in parsed["added_tokens"]] if plain else None)
+    opens = None
+    if spaced:
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level tokens write a space
+    return PieceEncoder(encode, spaced, [x["content"] for x in parsed["added_tokens"]] if plain else None, opens=opens)

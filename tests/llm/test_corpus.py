@@ -136,6 +136,15 @@ def test_packing_places_every_piece_once(docs):
     assert sum(n for n, _ in packing.pack_lengths({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == 2
 
 
+def test_words_encoded_together_keep_their_ids():
+    definition = pieces.tokenizer_file("byte_bpe_50k.json")
+    texts = ["a  b", "x <|endoftext|> y<|endoftext|>z  <|endoftext|>", None, "", " ", " a\n b\tc\u3000d it 's 't don't ", "Ġ Ġa bĠ é 日本  x", "a\x1cb c",
+             " ".join(f"w{i},{i}" for i in range(1000))]
+    ids, bounds = pieces.library_encoder(definition)(pa.array(texts))
+    library = Tokenizer.from_str(definition)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [library.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+
 def fewest_bins(sizes, capacity):
     """The fewest bins for a few pieces, from all orders of filling them."""
     states = {0: (1, 0)}  # pieces packed: bins, and room taken in the last one
