@@ -12,6 +12,9 @@ branches remain.  A deletion is an insertion seen from the other word.
 Besides single letters, edges lead along 2, 4, 8, ... letters at once, and a
 branch takes the longest ones first.  The number of levels is thus the logarithm
 of the longest word's length, and most wrong branches end at the first level.
+
+All these tables grow with the corpus but are small as files, since their hashes
+repeat.  Joins by merging keep Spark from sending one whole to every task.
 """
 
 from __future__ import annotations
@@ -128,7 +131,7 @@ def _late_neighbours(words: DataFrame) -> DataFrame:
     Of two words that differ by a replaced letter, only one finds the other.
     """
     edges = saved(trie_edges(words), "trie-edges")
-    branches = _starts(words).join(edges.where("single").select("node", "along", "child"), "node").where("own is null or along <> own")
+    branches = _starts(words).join(edges.where("single").select("node", "along", "child").hint("merge"), "node").where("own is null or along <> own")
     ways = F.when(F.col("along") > F.col("own"), F.array("rest", "after")).otherwise(F.array("rest"))
     states = branches.select("word", F.col("child").alias("node"), F.explode(ways).alias("rest"))
     ended = []
@@ -136,7 +139,7 @@ def _late_neighbours(words: DataFrame) -> DataFrame:
         # All states are read twice, so they are written first.
         ended.append(states.where("size(rest) = 0"))
         ahead = states.where("size(rest) > 0").withColumn("along", F.element_at("rest", 1))
-        states = saved(ahead.join(edges.select("node", "along", "child"), ["node", "along"]).select(
+        states = saved(ahead.join(edges.select("node", "along", "child").hint("merge"), ["node", "along"]).select(
             "word", F.col("child").alias("node"), F.slice("rest", 2, F.size("rest")).alias("rest")), "frontier")
         if states.isEmpty():
             break
@@ -155,7 +158,7 @@ def near_words(words: DataFrame) -> DataFrame:
     pairs = []
     for end, spelled in (("ahead", F.col("word")), ("back", F.reverse("word"))):
         a, b = (words.select(F.col(end).alias(side), F.struct("word", "n").alias(f"word_{side}")) for side in "ab")
-        pairs.append(_late_neighbours(words.select(spelled.alias("word"))).join(b, "b").join(a, "a").select("word_a", "word_b"))
+        pairs.append(_late_neighbours(words.select(spelled.alias("word"))).join(b.hint("merge"), "b").join(a.hint("merge"), "a").select("word_a", "word_b"))
     # Hashes only propose; the words themselves decide.
     found = pairs[0].unionByName(pairs[1]).where(F.levenshtein("word_a.word", "word_b.word", 1) == 1)
     ways = F.explode(F.array(F.struct(F.col("word_a").alias("x"), F.col("word_b").alias("y")),
@@ -168,7 +171,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = saved(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = saved(roots.join(further, "root", "left"), "roots")
+        joined = saved(roots.join(further.hint("merge"), "root", "left"), "roots")
         if joined.where("next is not null").isEmpty():
             return roots
         roots = joined.select("word", F.coalesce("next", "root").alias("root"))
@@ -192,8 +195,8 @@ def spelling_variants(words: DataFrame, least_letters: int = 6, least_count: int
     best = F.min(F.struct((-F.col("other_n")).alias("n"), F.col("other").alias("word"))).alias("best")
     near = near_words(counts).groupBy("word").agg(F.count("*").alias("n_near"), best)
     common = -F.col("best.n") >= ratio * F.col("n")
-    formed = saved(counts.join(near, "word", "left").select(
+    formed = saved(counts.join(near.hint("merge"), "word", "left").select(
         "word", F.when(common, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(common, -F.col("best.n")).alias("form_n")), "forms")
-    return formed.join(_roots(formed.where("form is not null")), "word", "left").select(
+    return formed.join(_roots(formed.where("form is not null")).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -50,3 +50,12 @@ def test_words_of_documents(spark):
     got = [(r.doc_id, r.word) for r in spelling.document_words(docs).collect()]
     assert Counter(got) == Counter([(1, "ab"), (1, "Àb"), (1, "c"), (1, "dé"), (1, "×"), (None, "x"), (None, "x")])
     assert spelling.spelling_variants(spelling.document_words(docs.limit(0))).count() == 0
+
+
+def test_no_table_of_words_goes_whole_to_every_task(spark):
+    words = spark.createDataFrame([(w,) for w in ["letter"] * 30 + ["leter", "lettar"] * 2], "word string")
+    got = spelling.spelling_variants(words, 3, 2, 5)
+    near = spelling.near_words(words.groupBy("word").count().withColumnRenamed("count", "n"))
+    for df in (got, near):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+    assert {r.word: r.form for r in got.collect()} == {"letter": None, "leter": "letter", "lettar": "letter"}
