@@ -110,9 +110,9 @@ class Store:
         df.write.mode("overwrite").parquet(
             f"{self.root}/flush/{name}/after={-1 if tag is None else tag}")
 
-    def outputs(self, name: str, schema: T.StructType) -> DataFrame:
-        """Every row emitted under ``name``, with column ``batch`` (bigint)."""
-        batches = self._numbered(f"{self.root}/out/{name}", "batch=")
+    def outputs(self, name: str, schema: T.StructType, only: set[int] | None = None) -> DataFrame:
+        """Every row emitted under ``name`` (by the batches ``only``), with column ``batch`` (bigint)."""
+        batches = [b for b in self._numbered(f"{self.root}/out/{name}", "batch=") if only is None or b in only]
         if not batches:
             return self.spark.createDataFrame(
                 [], T.StructType(schema.fields + [T.StructField("batch", T.LongType())]))

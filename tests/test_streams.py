@@ -167,3 +167,13 @@ def test_late_views_of_early_batches_are_reported(spark):
             behavior_stream.hot_items_stream(spark, folder, glob="behavior_log-*.parquet", max_files=1)
     finally:
         spark.conf.unset(kept)
+
+
+def test_ranked_windows_store_a_view_once(spark):
+    folder, root = tempfile.mkdtemp(prefix="stream-in-", dir="/tmp"), _shared(spark, "panes")
+    # A made-up view, which lies in twelve windows.
+    row = spark.createDataFrame([(1, 2, 3, behavior.VIEW, 86_400)], SCHEMAS["behavior_log"])
+    pq.write_table(row.toArrow(), os.path.join(folder, "behavior_log.parquet"))
+    assert behavior_stream.hot_items_stream(spark, folder, root=root).count() == 12
+    assert spark.read.parquet(f"{root}/out/panes").count() == 1
+    assert not os.path.exists(os.path.join(root.replace("file:", ""), "checkpoint", "state"))
