@@ -133,3 +133,12 @@ def test_missing_students_are_appended_once(spark):
     for _ in range(2):
         warehouse.append_missing_students(spark.createDataFrame([(1,), (3,), (3,), (None,)], "student_id long"), table)
         assert rows_of(spark, table) == Counter([(1, None), (2, " Ä"), (3, None)])
+
+
+def test_sessions_are_cut_by_more_tasks_for_more_records(spark, monkeypatch):
+    monkeypatch.setattr(visitors, "RECORDS_PER_TASK", 1)
+    # Made-up records: two visits, one of them across an hour's end.
+    rows = [(1, 7, 2, "pv", t) for t in (3_500, 3_700, 9_000)]
+    got = visitors.sessions(spark.createDataFrame(rows, BEHAVIOR_SCHEMA))
+    assert ", 3), REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.started_s, r.ended_s, r.events, r["items"]) for r in got.collect()) == [(3_500, 3_700, 2, 1), (9_000, 9_000, 1, 1)]
