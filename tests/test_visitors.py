@@ -142,3 +142,11 @@ def test_sessions_are_cut_by_more_tasks_for_more_records(spark, monkeypatch):
     got = visitors.sessions(spark.createDataFrame(rows, BEHAVIOR_SCHEMA))
     assert ", 3), REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.started_s, r.ended_s, r.events, r["items"]) for r in got.collect()) == [(3_500, 3_700, 2, 1), (9_000, 9_000, 1, 1)]
+
+
+def test_recommendations_leave_out_bought_items_before_any_shuffle(spark):
+    # Made-up records: everyone views five items and buys one of them.
+    rows = [(u, i, i % 2, "buy" if i == u % 5 else "pv", u) for u in range(8) for i in range(5)]
+    got = purchases.recommend(spark.createDataFrame(rows, BEHAVIOR_SCHEMA), 10, 2, 1)
+    assert "LeftAnti" not in "".join(x for x in got._jdf.queryExecution().executedPlan().toString().splitlines() if "user_id" in x)
+    assert sorted((r.user_id, r.item_id) for r in got.collect()) == [(u, i) for u in range(8) for i in range(5) if i != u % 5]
