@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.behavior import behavior_log
-from eventide.plans.visitors import COLUMNS, RECORD_DDL, SAVES, as_date, clean_records, day_of
-from eventide.session import written
-from eventide.sources.warehouse import append_by_position, create_table, fresh_database, overwrite_partitions
+from eventide.plans.visitors import COLUMNS, RECORD_DDL, SAVES, as_date, day_of, usable_records
+from eventide.session import setting, written
+from eventide.sources.warehouse import append_by_position, bucket_count, create_table, fresh_database, overwrite_partitions
 
 ACTIVITY_DDL = ("user_id BIGINT, category_id INT, first_s BIGINT, last_s BIGINT, views BIGINT, saves BIGINT, "
                 "purchases BIGINT, dt STRING")
@@ -19,24 +20,33 @@ PROFILE_DDL = ("user_id BIGINT, first_s BIGINT, last_s BIGINT, active_days BIGIN
                "purchases BIGINT, top_category_id INT, part INT")
 # Parts of the profile table; a batch rewrites those that hold its users.
 PROFILE_PARTS = 64
+# Records in a bucket of users, which one task loads and sums up.
+RECORDS_PER_BUCKET = 500_000
 
 
 @dataclass(frozen=True)
 class ProfileTables:
-    """Tables of one profile store: records by day, each user's activity by day and category, and profiles."""
+    """Tables of one profile store: the batch being loaded, records by day, each user's activity by day and category, and profiles.
 
+    All but the profiles are stored in the same buckets of users.  Records are
+    shuffled once, when their batch arrives; later steps find them in place.
+    """
+
+    batch: str
     records: str
     activity: str
     profiles: str
 
     @classmethod
     def in_database(cls, database: str) -> ProfileTables:
-        return cls(f"{database}.records", f"{database}.activity", f"{database}.profiles")
-
-    def create(self, spark: SparkSession) -> None:
-        """Create the tables that don't exist."""
-        create_table(spark, self.records, RECORD_DDL, "dt")
-        create_table(spark, self.activity, ACTIVITY_DDL, "dt")
+        return cls(f"{database}.batch", f"{database}.records", f"{database}.activity", f"{database}.profiles")
+
+    def create(self, spark: SparkSession, records: int = 0) -> None:
+        """Create the tables that don't exist, with buckets for about as many ``records`` as the store will hold."""
+        buckets = max(spark.sparkContext.defaultParallelism, math.ceil(records / RECORDS_PER_BUCKET))
+        create_table(spark, self.batch, RECORD_DDL, None, "user_id", buckets)
+        create_table(spark, self.records, RECORD_DDL, "dt", "user_id", buckets)
+        create_table(spark, self.activity, ACTIVITY_DDL, "dt", "user_id", buckets)
         create_table(spark, self.profiles, PROFILE_DDL, "part")
 
 
@@ -71,12 +81,18 @@ def load_profiles(batch: DataFrame, tables: ProfileTables) -> None:
     and only its users' activity is summed up anew.
     """
     spark = batch.sparkSession
-    new = written(clean_records(batch).withColumn("dt", as_date(day_of("ts_s")).cast("string")), "batch")
+    records = usable_records(batch).select(*COLUMNS, as_date(day_of("ts_s")).cast("string").alias("dt"))
+    records.repartition(bucket_count(spark, tables.batch), "user_id").distinct().write.insertInto(tables.batch, overwrite=True)
+    new = spark.table(tables.batch)
     days = [r.dt for r in new.select("dt").distinct().collect()]
     if not days:
         return
-    append_by_position(new.join(spark.table(tables.records).where(F.col("dt").isin(days)), [*COLUMNS, "dt"], "left_anti"), tables.records)
-    overwrite_partitions(daily_activity(spark.table(tables.records).where(F.col("dt").isin(days))), tables.activity)
+    # Equal records lie in the same bucket, so buckets are merged in place.  By default
+    # Spark shuffles both sides of a join by more columns than the bucket's.
+    stored = spark.table(tables.records).where(F.col("dt").isin(days)).hint("merge")
+    with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        append_by_position(new.join(stored, [*COLUMNS, "dt"], "left_anti"), tables.records)
+    overwrite_partitions(daily_activity(spark.table(tables.records).where(F.col("dt").isin(days))), tables.activity, dealt=True)
 
     users = new.select("user_id").distinct()
     part = F.pmod(F.xxhash64("user_id"), F.lit(PROFILE_PARTS)).cast("int").alias("part")
@@ -90,9 +106,9 @@ def load_profiles(batch: DataFrame, tables: ProfileTables) -> None:
 def user_profiles(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Load the behaviour log in batches of equal time spans and read the profiles back."""
     tables = ProfileTables.in_database(fresh_database(spark, "profiles"))
-    tables.create(spark)
     log = behavior_log(spark, data_dir)
-    first, last = log.agg(F.min("ts_s"), F.max("ts_s")).first()
+    first, last, records = log.agg(F.min("ts_s"), F.max("ts_s"), F.count(F.lit(1))).first()
+    tables.create(spark, records)
     if first is not None:
         number = F.floor((F.col("ts_s") - first) * batches / (last - first + 1))
         for i in range(batches):

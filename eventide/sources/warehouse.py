@@ -18,10 +18,20 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def create_table(spark: SparkSession, table: str, ddl_columns: str,
-                 partitioned_by: str | None = None) -> None:
-    """Create a parquet table only if it does not exist."""
+                 partitioned_by: str | None = None, clustered_by: str | None = None, buckets: int = 1) -> None:
+    """Create a parquet table only if it does not exist.
+
+    With ``clustered_by``, rows are stored in ``buckets`` by that column, so that
+    grouping by it and joins of tables with as many buckets need no shuffle.
+    """
     part = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns}) USING parquet{part}")
+    clustered = f" CLUSTERED BY ({clustered_by}) INTO {buckets} BUCKETS" if clustered_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl_columns}) USING parquet{part}{clustered}")
+
+
+def bucket_count(spark: SparkSession, table: str) -> int:
+    """Number of buckets of a table that was created with them."""
+    return int(spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Num Buckets'").first().data_type)
 
 
 def append_by_name(df: DataFrame, table: str) -> None:
@@ -34,12 +44,13 @@ def append_by_position(df: DataFrame, table: str) -> None:
     df.write.insertInto(table, overwrite=False)
 
 
-def overwrite_partitions(df: DataFrame, table: str, loaded: Iterable[str] = ()) -> None:
+def overwrite_partitions(df: DataFrame, table: str, loaded: Iterable[str] = (), dealt: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched.
 
     ``loaded`` names the values of the (only) partition column that the load
     covers.  Those that ``df`` has no rows for are left empty, so that nothing
-    of an earlier load stays behind.
+    of an earlier load stays behind.  ``dealt`` says that rows are dealt among
+    tasks as the table's files shall hold them, and need no shuffle before the write.
     """
     spark = df.sparkSession
     columns = spark.catalog.listColumns(table)
@@ -50,7 +61,8 @@ def overwrite_partitions(df: DataFrame, table: str, loaded: Iterable[str] = ())
     spark.conf.set(mode, "dynamic")
     try:
         # Rebalancing cuts large partitions into files of a fair size and lets small ones share a task.
-        df.observe(present, F.collect_set(parts[0]).alias("values")).hint("rebalance", *parts).write.insertInto(table, overwrite=True)
+        observed = df.observe(present, F.collect_set(parts[0]).alias("values"))
+        (observed if dealt else observed.hint("rebalance", *parts)).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(mode, before)
     # An empty plan reports nothing.

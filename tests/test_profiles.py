@@ -39,6 +39,15 @@ def test_profiles_do_not_depend_on_batches(spark):
     assert load(rows[:150]) == whole and load([]) == whole
 
 
+def test_records_are_shuffled_once_to_their_users_bucket(spark):
+    tables = profiles.ProfileTables.in_database(fresh_database(spark, "test"))
+    tables.create(spark)
+    profiles.load_profiles(spark.createDataFrame([(u, 1, 1, "pv", u * DAY) for u in range(3)], BEHAVIOR_SCHEMA), tables)
+    users = spark.table(tables.batch).select("user_id").distinct()
+    for step in (profiles.daily_activity(spark.table(tables.records)), profiles.profiles_of(spark.table(tables.activity).join(users.hint("merge"), "user_id", "left_semi"))):
+        assert "Exchange hashpartitioning" not in step._jdf.queryExecution().executedPlan().toString()
+
+
 def ranking(rows, score):
     """Share of pairs of a buyer and another user in which the buyer has the higher score."""
     buyers, others = ([score(r) for r in rows if r.bought == x] for x in (True, False))
