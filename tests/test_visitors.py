@@ -144,6 +144,28 @@ def test_sessions_are_cut_by_more_tasks_for_more_records(spark, monkeypatch):
     assert sorted((r.started_s, r.ended_s, r.events, r["items"]) for r in got.collect()) == [(3_500, 3_700, 2, 1), (9_000, 9_000, 1, 1)]
 
 
+def test_visits_of_busy_and_other_users(spark, monkeypatch):
+    # Made-up records: one user has most of them; some come twice or can't be used.
+    random.seed(4)
+    rows = [(random.choice([1, 1, 1, 2, 3, None]), random.randrange(4), 1, random.choice(["pv", "buy", "fav", None]), random.randrange(90_000)) for _ in range(400)]
+    log = spark.createDataFrame(rows + rows[:50], BEHAVIOR_SCHEMA)
+    expected, last = {}, {}
+    for user, item, _, behavior, at in sorted({r for r in rows if None not in r}, key=lambda r: (r[0], r[4])):
+        if user not in last or at - last[user][1] > 1800:
+            last[user] = (at, at)
+        start = last[user][0]
+        last[user] = (start, at)
+        expected.setdefault((user, start), []).append((at, behavior, item))
+    expected = {(*k, v[-1][0], len(v), sum(x[1] == "pv" for x in v), sum(x[1] == "buy" for x in v), len({x[2] for x in v})) for k, v in expected.items()}
+    monkeypatch.setattr(visitors, "RECORDS_PER_TASK", 100)
+    for most in (0, 150, 1_000):  # everyone is busy, one user is, nobody is
+        monkeypatch.setattr(visitors, "BUSY_RECORDS", most)
+        got = visitors.sessions(log)
+        assert sorted(map(tuple, got.select("user_id", "started_s", "ended_s", "events", "views", "purchases", "items").collect())) == sorted(expected)
+    # Where nobody has too many records for a task, they are shuffled once.
+    assert visitors.sessions(log)._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_recommendations_leave_out_bought_items_before_any_shuffle(spark):
     # Made-up records: everyone views five items and buys one of them.
     rows = [(u, i, i % 2, "buy" if i == u % 5 else "pv", u) for u in range(8) for i in range(5)]
