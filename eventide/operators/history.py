fraud_features: deal whole accounts among tasks, in one shuffle

Symptom: features of 500,000 transactions (about 6 MB of files) wrote and read 168 MB of shuffle data.
Evidence: each step dealt its rows anew, by account and second, by run and by transaction, in 16 exchanges, though few accounts have more transactions than a task can take.
Fix: transactions are dealt by account once, and windows there give all sums; only accounts with more than 10,000 transactions still take the steps that spread one account over tasks. The search for busy keys is shared with user_sessions.
Effect: at 1 GB of input CPU 821 -> 342 s, shuffle 2.86 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.19 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 738 -> 226 MB; at 6 GB of input CPU 2451 -> 890 s, shuffle 19.14 -> 3.04 GB, spill 0.13 -> 0.00 GB, read 3.66 -> 2.62 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 1678 -> 738 MB; with hot keys, at 1 GB of input CPU 840 -> 532 s, shuffle 3.74 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.47 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 872 -> 503 MB.

@@ -7,16 +7,20 @@ numbered by arrival, and those that came before a transaction are taken from
 blocks of 1, 2, 4, ... rows: one for each binary digit of their number.  Blocks
 are summed over time like the rows in order.
 
-All sums run over one row per second and account, so a busy account has no
-more rows than the log has seconds.
+Accounts are dealt among tasks whole.  Only those with very many transactions
+are spread over tasks.  Their sums run over one row per second and account, so
+such an account has no more rows than the log has seconds.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ordering import DEFAULT_ROWS_PER_BUCKET, Scan, null_safe_join, ordered_scan
+from eventide.operators.skew import busy_keys
 from eventide.session import written
 
 DAY_S = 86_400
@@ -38,14 +42,68 @@ def earlier_activity(txns: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BU
     ``account_id``, number and total of its transactions in the last minute and
     day, ``usual_amount`` (mean of all) and ``since_last_s``.  Amounts that are
     null or not finite count as transactions only.  ``txn_id`` is unique.
+
+    A task takes about a tenth of ``rows_per_bucket`` transactions, as they are
+    held several times.  Accounts with a hundredth are spread over tasks.
     """
     finite = F.when(F.abs("amount") < float("inf"), F.col("amount"))
     rows = txns.select("txn_id", "account_id", "ts_s", finite.alias("amount"))
-    scan = {"keys": ["account_id"], "rows_per_bucket": rows_per_bucket}
-    seen = ordered_scan(rows, "txn_id", [Scan("latest_s", "max", "ts_s")], **scan)
+    count, is_busy = busy_keys(rows, "account_id", rows_per_bucket // 100)
+    parts = max(1, math.ceil(10 * count / rows_per_bucket))
+    if is_busy is None:
+        return _activity(rows, parts)
+    return _activity(rows.where(~is_busy), parts).unionByName(_activity_across_tasks(rows.where(is_busy), rows_per_bucket))
+
+
+def _numbered(rows: DataFrame, **scan) -> DataFrame:
+    """Add whether a transaction comes late, and how many late ones of its account came before it."""
+    seen = ordered_scan(rows, "txn_id", [Scan("latest_s", "max", "ts_s")], keys=["account_id"], **scan)
     late = F.coalesce(F.col("ts_s") < F.col("latest_s"), F.lit(False))
-    rows = written(ordered_scan(seen.withColumn("late", late), "txn_id", [Scan("late_before", "count", F.when(F.col("late"), 1))], **scan), "arrivals")
+    return ordered_scan(seen.withColumn("late", late), "txn_id", [Scan("late_before", "count", F.when(F.col("late"), 1))], keys=["account_id"], **scan)
+
+
+def _activity(rows: DataFrame, parts: int) -> DataFrame:
+    """Features for accounts that fit in a task: one shuffle by account serves every step."""
+    account = Window.partitionBy("account_id")
+    numbered = _numbered(rows.repartition(parts, "account_id"), max_buckets=1).select(
+        "*", F.row_number().over(account.orderBy("txn_id")).alias("number"), F.length(F.bin(F.count_if("late").over(account))).alias("digits"))
+    asked = F.concat(F.expr(IN_ORDER), _blocks("late_before", "length(bin(late_before))", 1))
+    entered = F.when(F.col("late"), _blocks("late_before", "digits", 0)).otherwise(F.expr(IN_ORDER))
+    runs = numbered.select("txn_id", "account_id", "ts_s", "number", "amount", asked.alias("asked"), entered.alias("entered")).withColumn(
+        "run", F.explode(F.array_union("asked", "entered")))
+    enters = F.array_contains("entered", F.col("run"))
+    key = ["txn_id", "account_id", "ts_s", "number"]
+    line = runs.select(*key, "run", F.array_contains("asked", F.col("run")).alias("asks"),
+                       F.when(enters, 1).alias("n"), F.when(enters, F.col("amount")).alias("amount"))
 
+    start, before = Window.unboundedPreceding, -1
+    same = Window.partitionBy("account_id", "run", "ts_s").orderBy("txn_id", F.desc_nulls_last("n")).rowsBetween(start, before)
+    ever = Window.partitionBy("account_id", "run").orderBy("ts_s")
+    minute, day, all_before = (ever.rangeBetween(x, before) for x in (1 - MINUTE_S, 1 - DAY_S, start))
+    line = line.select("*", F.count("n").over(same).alias("same_n"), F.count("amount").over(same).alias("same_paid"),
+                       F.coalesce(F.sum("amount").over(same), F.lit(0.0)).alias("same_amount"))
+    # For an unknown time, a range holds all rows without one.
+    timed = F.col("ts_s").isNotNull()
+    last_s = F.when(timed, F.max(F.when(F.col("n") > 0, F.col("ts_s"))).over(all_before))
+
+    def total(column: Column, same: str) -> Column:
+        return F.coalesce(column, F.lit(0)) + F.col(same)
+
+    found = line.select(
+        *key, "asks", total(F.count("n").over(minute), "same_n").alias("minute_n"), total(F.sum("amount").over(minute), "same_amount").alias("minute_amount"),
+        total(F.when(timed, F.count("n").over(day)), "same_n").alias("day_n"), total(F.when(timed, F.sum("amount").over(day)), "same_amount").alias("day_amount"),
+        total(F.when(timed, F.count("amount").over(all_before)), "same_paid").alias("paid"),
+        total(F.when(timed, F.sum("amount").over(all_before)), "same_amount").alias("amount"),
+        F.when(F.col("same_n") > 0, F.lit(0)).otherwise(F.col("ts_s") - last_s).alias("since_last_s")).where("asks")
+    return found.groupBy(key).agg(
+        F.sum("minute_n").alias("minute_count"), F.sum("minute_amount").alias("minute_amount"), F.sum("day_n").alias("day_count"),
+        F.sum("day_amount").alias("day_amount"), F.when(F.sum("paid") > 0, F.sum("amount") / F.sum("paid")).alias("usual_amount"),
+        F.min("since_last_s").cast("long").alias("since_last_s")).drop("ts_s", "number")
+
+
+def _activity_across_tasks(rows: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """Features for accounts with very many transactions."""
+    rows = written(_numbered(rows, rows_per_bucket=rows_per_bucket), "arrivals")
     late_rows = rows.where("late")
     totals = late_rows.groupBy("account_id").agg(F.length(F.bin(F.count("*"))).alias("digits"))
     sources = rows.where("not late").withColumn("runs", F.expr(IN_ORDER)).unionByName(

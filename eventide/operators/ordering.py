@@ -63,6 +63,8 @@ def bucket_splits(df: DataFrame, order: str, rows_per_bucket: int,
     Returns None when one bucket suffices.  The number of bounds is capped by
     ``max_buckets``, so anything built from them has a fixed size bound.
     """
+    if max_buckets <= 1:
+        return None
     n = df.count()
     k = min(max_buckets, math.ceil(n / max(1, rows_per_bucket)))
     if k <= 1:

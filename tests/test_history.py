@@ -26,7 +26,7 @@ def direct(rows):
 
 
 @pytest.mark.parametrize("spread", [40, 200_000])
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 60])
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 10_000, 60])
 def test_history_of_late_transactions(spark, spread, rows_per_bucket):
     random.seed(spread)
     # Times are in no order at all, some before 1970; one account has most of the rows, another one no number.
@@ -35,3 +35,9 @@ def test_history_of_late_transactions(spark, spread, rows_per_bucket):
     got = earlier_activity(spark.createDataFrame(rows, "txn_id long, account_id long, amount double, ts_s long"), rows_per_bucket)
     assert {r[0]: pytest.approx(tuple(r)[1:]) for r in got.collect()} == dict(direct(rows))
     assert earlier_activity(got.sparkSession.createDataFrame([], "txn_id long, account_id long, amount double, ts_s long")).count() == 0
+
+
+def test_accounts_that_fit_in_a_task_are_shuffled_once(spark):
+    got = earlier_activity(spark.createDataFrame([(i, i // 2, 1.0, i) for i in range(50)], "txn_id long, account_id long, amount double, ts_s long"), 200)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.txn_id, r.day_count) for r in got.collect()) == [(i, i % 2) for i in range(50)]
