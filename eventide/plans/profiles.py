@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.plans.behavior import behavior_log
@@ -61,14 +61,14 @@ def daily_activity(records: DataFrame) -> DataFrame:
 def profiles_of(activity: DataFrame) -> DataFrame:
     """One profile per user; of several favourite categories the smallest id counts."""
     counts = ("views", "saves", "purchases")
-    days = activity.groupBy("user_id", "dt").agg(F.lit(1).alias("day")).groupBy("user_id").agg(F.sum("day").alias("active_days"))
-    by_category = activity.groupBy("user_id", "category_id").agg(
-        F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), *[F.sum(x).alias(x) for x in counts])
+    # A day counts with the first of its categories, so that one pass over the activity is enough.
+    first = F.row_number().over(Window.partitionBy("user_id", "dt").orderBy("category_id")) == 1
+    by_category = activity.withColumn("first", first).groupBy("user_id", "category_id").agg(
+        F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), F.count_if("first").alias("active_days"), *[F.sum(x).alias(x) for x in counts])
     size = F.col("views") + F.col("saves") + F.col("purchases")
-    users = by_category.groupBy("user_id").agg(
-        F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), *[F.sum(x).alias(x) for x in counts],
-        F.max_by("category_id", F.struct(size, -F.col("category_id").cast("long"))).alias("top_category_id"))
-    return users.join(days, "user_id").select(PROFILE)
+    return by_category.groupBy("user_id").agg(
+        F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), *[F.sum(x).alias(x) for x in ("active_days", *counts)],
+        F.max_by("category_id", F.struct(size, -F.col("category_id").cast("long"))).alias("top_category_id")).select(PROFILE)
 
 
 def load_profiles(batch: DataFrame, tables: ProfileTables) -> None:
@@ -82,11 +82,15 @@ def load_profiles(batch: DataFrame, tables: ProfileTables) -> None:
     """
     spark = batch.sparkSession
     records = usable_records(batch).select(*COLUMNS, as_date(day_of("ts_s")).cast("string").alias("dt"))
-    records.repartition(bucket_count(spark, tables.batch), "user_id").distinct().write.insertInto(tables.batch, overwrite=True)
+    part = F.pmod(F.xxhash64("user_id"), F.lit(PROFILE_PARTS)).cast("int").alias("part")
+    # The batch's days and its parts of the profile table are noted while it is written.
+    present = Observation()
+    records.repartition(bucket_count(spark, tables.batch), "user_id").distinct().observe(
+        present, F.collect_set("dt").alias("days"), F.collect_set(part).alias("parts")).write.insertInto(tables.batch, overwrite=True)
     new = spark.table(tables.batch)
-    days = [r.dt for r in new.select("dt").distinct().collect()]
-    if not days:
+    if new.isEmpty():
         return
+    days, touched = present.get["days"], present.get["parts"]
     # Equal records lie in the same bucket, so buckets are merged in place.  By default
     # Spark shuffles both sides of a join by more columns than the bucket's.
     stored = spark.table(tables.records).where(F.col("dt").isin(days)).hint("merge")
@@ -95,9 +99,7 @@ def load_profiles(batch: DataFrame, tables: ProfileTables) -> None:
     overwrite_partitions(daily_activity(spark.table(tables.records).where(F.col("dt").isin(days))), tables.activity, dealt=True)
 
     users = new.select("user_id").distinct()
-    part = F.pmod(F.xxhash64("user_id"), F.lit(PROFILE_PARTS)).cast("int").alias("part")
     fresh = profiles_of(spark.table(tables.activity).join(users, "user_id", "left_semi")).select(*PROFILE, part)
-    touched = [r.part for r in users.select(part).distinct().collect()]  # no more than PROFILE_PARTS
     others = spark.table(tables.profiles).where(F.col("part").isin(touched)).join(users, "user_id", "left_anti")
     # The parts that are replaced are also read, so the new ones are stored first.
     overwrite_partitions(written(fresh.unionByName(others), "profiles"), tables.profiles)

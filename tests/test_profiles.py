@@ -48,6 +48,16 @@ def test_records_are_shuffled_once_to_their_users_bucket(spark):
         assert "Exchange hashpartitioning" not in step._jdf.queryExecution().executedPlan().toString()
 
 
+def test_profiles_take_one_pass_over_the_activity(spark):
+    tables = profiles.ProfileTables.in_database(fresh_database(spark, "test"))
+    tables.create(spark)
+    # Made-up records: two categories on one day, one of them again on the next.
+    profiles.load_profiles(spark.createDataFrame([(1, 1, c, "pv", t) for c, t in ((7, 5), (8, 6), (8, DAY))], BEHAVIOR_SCHEMA), tables)
+    got = profiles.profiles_of(spark.table(tables.activity))
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert [(r.active_days, r.views, r.top_category_id) for r in got.collect()] == [(2, 3, 8)]
+
+
 def ranking(rows, score):
     """Share of pairs of a buyer and another user in which the buyer has the higher score."""
     buyers, others = ([score(r) for r in rows if r.bought == x] for x in (True, False))
